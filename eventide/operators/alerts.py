@@ -86,9 +86,9 @@ def rising_alert(df: DataFrame, delay: int = 5000, keys: tuple[str, ...] = ("sen
         for d in fired:
             j = int(np.searchsorted(times, d - delay, side="left"))
             setters.append(rises["sensor_id"].iloc[j])
-        out = {k: [pdf[k].iloc[0]] * len(fired) for k in keys}
-        out["alert_ts"] = fired
-        out["setter"] = setters
+        out = {k: pd.Series([pdf[k].iloc[0]] * len(fired), dtype=object) for k in keys}
+        out["alert_ts"] = pd.Series(fired, dtype="int64")
+        out["setter"] = pd.Series(setters, dtype=object)
         return pd.DataFrame(out, columns=keys + ["alert_ts", "setter"])
 
     cols = list(dict.fromkeys(keys + ["_segment", "sensor_id", "seq", "a", "_rise", "_next_a"]))

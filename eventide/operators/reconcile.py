@@ -69,7 +69,7 @@ def order_match_once(orders: DataFrame, receipts: DataFrame, partitions: int | N
     ).withColumn("_prev_order_ts", F.lag("order_ts").over(w)).withColumn(
         "_prev_receipt_ts", F.lag("receipt_ts").over(w)
     ).withColumn("_local_rn", F.row_number().over(w))
-    last = F.struct(*order_cols, "side", "order_id", "order_ts", "receipt_ts")
+    last = F.struct(*order_cols, "order_ts", "receipt_ts")
     local = scan.carry(
         local,
         {"_last": F.max(last), "_before": F.count(F.lit(1))},
