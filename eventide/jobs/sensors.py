@@ -160,6 +160,9 @@ READINGS_TO_TOPIC_SQL = """
 SELECT (CASE WHEN vc IS NULL THEN json_object('id', sensor_id, 'ts', ts)
              ELSE json_object('id', sensor_id, 'ts', ts, 'vc', vc) END)::VARCHAR AS value FROM sensor_readings
 """
+LATEST_READING_UPSERT_SQL = """
+SELECT sensor_id, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc, max(seq) AS seq FROM sensor_readings GROUP BY sensor_id
+"""
 READINGS_APPEND_SQL = "SELECT sensor_id AS id, ts, vc FROM sensor_readings"
 
 

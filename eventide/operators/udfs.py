@@ -15,24 +15,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 
 # -- scalar mapper, predicate and key selector ------------------------------
 
-@pandas_udf("bigint")
+@pandas_udf(LongType())
 def doubled_level(vc: pd.Series) -> pd.Series:
     """Example mapper: the level times two (null stays null)."""
     return vc.astype("Int64") * 2
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def is_high(vc: pd.Series) -> pd.Series:
     """Example predicate: level above 5 (null is not)."""
     return (vc > 5).fillna(False).astype(bool)
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def level_parity(vc: pd.Series) -> pd.Series:
     """Example key selector: 0 for even levels, 1 for odd, null for null."""
     return (vc % 2).astype("Int32")
@@ -48,7 +48,9 @@ def apply_scalar(df: DataFrame) -> DataFrame:
 
 # -- zero or more rows per input row -----------------------------------------
 
-@udtf(returnType="item: string, pos: int")
+_ITEM = StructType([StructField("item", StringType()), StructField("pos", IntegerType())])
+
+@udtf(returnType=_ITEM)
 class LineWords:
     """Each word of a line with its position; an all-space line gives none."""
 
@@ -64,7 +66,7 @@ class LineWords:
             yield w, i
 
 
-@udtf(returnType="item: string, pos: int")
+@udtf(returnType=_ITEM)
 class HighReadings:
     """One row for a reading above 50, none otherwise."""
 
@@ -178,8 +180,30 @@ def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator, result_typ
 
 def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
                schema: str) -> DataFrame:
-    """Run ``fn(key, rows)`` over each window group (``keys`` include the window start)."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    """Run ``fn(key, rows)`` over each window group (``keys`` include the window start).
+
+    Groups are hash-partitioned on all keys (a busy sensor's windows spread
+    over tasks) and sorted, then each task walks its Arrow batches and calls
+    ``fn`` once per group; a group cut by a batch boundary is carried over.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for b in batches:
+            if carry is not None:
+                b = pd.concat([carry, b], ignore_index=True)
+            if b.empty:
+                continue
+            last = tuple(b.iloc[-1][keys])
+            is_last = (b[keys] == pd.Series(last, index=keys)).all(axis=1)
+            carry, done = b[is_last], b[~is_last]
+            out = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in done.groupby(keys, sort=False)]
+            if out:
+                yield pd.concat(out, ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield fn(tuple(carry.iloc[0][keys]), carry)
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(run, schema)
 
 
 def window_summary(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

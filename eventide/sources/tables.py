@@ -19,12 +19,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An event log as a stream of landed parquet files, with its declared schema."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An event log as a stream of parquet files landing in ``folder``, with its declared schema.
+
+    Files named like the table (``<name>.parquet``, or parts inside a
+    ``<name>.parquet`` folder) are picked up as they land; each file is read
+    once, and the progress lives in the query's checkpoint.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    path = table_path(folder, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
