@@ -17,8 +17,6 @@ own chain, so segments of one hot sensor run in parallel.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +24,6 @@ from eventide.functions import arrival_ms
 from eventide.plans import KeyedScan
 
 
-def _deadline_chain(times: np.ndarray, terminator: float | None, delay: int) -> list[int]:
-    """Deadlines fired by one segment: ``times`` are its rising rows' arrival times (non-decreasing)."""
-    out: list[int] = []
-    if len(times) == 0:
-        return out
-    i = 0
-    d = int(times[0]) + delay
-    while True:
-        j = int(np.searchsorted(times, d, side="left"))
-        if j < len(times):
-            out.append(d)
-            d = int(times[j]) + delay
-            i = j
-            continue
-        if terminator is None or terminator >= d:
-            out.append(d)
-        return out
-
-
 def rising_alert(df: DataFrame, delay: int = 5000, keys: tuple[str, ...] = ("sensor_id",),
                  partitions: int | None = None) -> DataFrame:
     """Alerts ``(keys..., alert_ts, setter)`` where ``setter`` is the sensor of the arming row.
@@ -71,25 +50,29 @@ def rising_alert(df: DataFrame, delay: int = 5000, keys: tuple[str, ...] = ("sen
     segs = scan.carry(seg_local, {"_cs": F.sum("_new")}, {"_cs": F.sum})
     segs = segs.withColumn("_segment", F.coalesce("_cs", F.lit(0)) + F.col("_ls"))
 
-    group = keys + ["_segment"]
-    key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    schema = (key_types + ", " if keys else "") + "alert_ts bigint, setter string"
+    # Each segment's rising rows, in arrival order, and the arrival of the row after them.
+    per_segment = segs.where("_rise").groupBy(*keys, "_segment").agg(
+        F.array_sort(F.collect_list(F.struct("a", "seq", "sensor_id"))).alias("_rows"),
+        F.max_by("_next_a", "seq").alias("_term"),
+    )
+    first = F.col("_rows")[0]
+    fired_type = "array<struct<alert_ts:bigint,setter:string>>"
+    init = F.struct(
+        (first["a"] + delay).alias("d"), first["sensor_id"].alias("setter"),
+        F.array().cast(fired_type).alias("fired"),
+    )
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        rises = pdf[pdf["_rise"]]
-        last_next = pdf["_next_a"].iloc[-1]
-        term = None if pd.isna(last_next) else float(last_next)
-        times = rises["a"].to_numpy(dtype=np.int64)
-        fired = _deadline_chain(times, term, delay)
-        setters = []
-        for d in fired:
-            j = int(np.searchsorted(times, d - delay, side="left"))
-            setters.append(rises["sensor_id"].iloc[j])
-        out = {k: pd.Series([pdf[k].iloc[0]] * len(fired), dtype=object) for k in keys}
-        out["alert_ts"] = pd.Series(fired, dtype="int64")
-        out["setter"] = pd.Series(setters, dtype=object)
-        return pd.DataFrame(out, columns=keys + ["alert_ts", "setter"])
+    def step(acc, x):
+        due = x["a"] >= acc["d"]
+        return F.when(due, F.struct(
+            (x["a"] + delay).alias("d"), x["sensor_id"].alias("setter"),
+            F.array_append(acc["fired"], F.struct(acc["d"].alias("alert_ts"), acc["setter"].alias("setter")))
+            .alias("fired"),
+        )).otherwise(acc)
 
-    cols = list(dict.fromkeys(keys + ["_segment", "sensor_id", "seq", "a", "_rise", "_next_a"]))
-    return segs.select(*cols).groupBy(*group).applyInPandas(fold, schema)
+    chain = F.aggregate(F.slice("_rows", 2, F.size("_rows")), init, step)
+    last_fires = F.col("_term").isNull() | (F.col("_term") >= F.col("_chain.d"))
+    last = F.struct(F.col("_chain.d").alias("alert_ts"), F.col("_chain.setter").alias("setter"))
+    fired = F.when(last_fires, F.array_append("_chain.fired", last)).otherwise(F.col("_chain.fired"))
+    out = per_segment.withColumn("_chain", chain).select(*keys, F.explode(fired).alias("_f"))
+    return out.select(*keys, F.col("_f.alert_ts").alias("alert_ts"), F.col("_f.setter").alias("setter"))
