@@ -101,8 +101,7 @@ def with_halo(scan: KeyedScan, df: DataFrame, within: int, time: str = "ts") ->
     keys = scan.keys
     bounds = df.groupBy(*scan.part_cols).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     # Keys spanning several chunks are each chunk's first or last key: <= 2 rows per chunk.
-    wk = Window.partitionBy(*keys)
-    spans = bounds.withColumn("_nchunks", F.count(F.lit(1)).over(wk)).where("_nchunks > 1")
+    spans = scan.spanning(bounds)
     a = spans.alias("a")
     b = spans.alias("b")
     cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from eventide.plans import CHUNK, KeyedScan
 
 
-def _levels(df: DataFrame, value: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull())
+def _levels(df: DataFrame, value: str, *cols: str) -> DataFrame:
+    """Rows with a value, projected to the columns the scan needs."""
+    return df.where(F.col(value).isNotNull()).select(*dict.fromkeys(cols + (value,)))
 
 
 def running_sum(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
                 partitions: int | None = None) -> DataFrame:
     """``vc_sum``: 64-bit sum of the key's values up to and including each row."""
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
     v = F.col(value).cast("bigint")
     local = scan.data.withColumn("_s", F.sum(v).over(scan.running()))
     out = scan.carry(local, {"_cs": F.sum(v)}, {"_cs": F.sum})
@@ -33,7 +34,7 @@ def running_sum(df: DataFrame, key: str = "sensor_id", order: str = "seq", value
 def running_avg(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
                 partitions: int | None = None) -> DataFrame:
     """``vc_avg``: mean of the key's values so far, from a (sum, count) accumulator."""
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
     v = F.col(value).cast("bigint")
     w = scan.running()
     local = scan.data.withColumn("_s", F.sum(v).over(w)).withColumn("_n", F.count(v).over(w))
@@ -46,7 +47,7 @@ def running_avg(df: DataFrame, key: str = "sensor_id", order: str = "seq", value
 def running_max_by(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
                    time: str = "ts", partitions: int | None = None) -> DataFrame:
     """The whole record with the highest value so far; on a tie the later row wins."""
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order, time), [key], [order], partitions)
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(time).alias("t"))
     local = scan.data.withColumn("_best", F.max(best).over(scan.running()))
     out = scan.carry(local, {"_cbest": F.max(best)}, {"_cbest": F.max})
@@ -61,7 +62,7 @@ def running_reduce(df: DataFrame, key: str = "sensor_id", order: str = "seq", va
                    time: str = "ts", partitions: int | None = None) -> DataFrame:
     """Fold to (summed value, time): the key's first row keeps its time, later rows
     take the processing time in epoch milliseconds."""
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order, time), [key], [order], partitions)
     v = F.col(value).cast("bigint")
     w = scan.running()
     local = scan.data.withColumn("_s", F.sum(v).over(w)).withColumn("_n", F.count(F.lit(1)).over(w))
@@ -81,7 +82,7 @@ def jump_alert(df: DataFrame, key: str = "sensor_id", order: str = "seq", value:
 
     The first value of a key is compared with 0.
     """
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
     local = scan.data.withColumn("_lag", F.lag(value).over(scan.window()))
     out = scan.carry(local, {"_clast": F.max_by(value, order)}, {"_clast": F.last}, frame=(-1, -1))
     prev = F.coalesce("_lag", "_clast", F.lit(0)).cast("int")
@@ -96,12 +97,12 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
     Within a chunk the fold keeps a k-heap per row (linear); the chunk starts
     from the top k of the key's earlier chunks.
     """
-    scan = KeyedScan(_levels(df, value), [key], [order], partitions)
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
     data = scan.data
     # Top k of each (key, chunk): a per-group limit, planned as WindowGroupLimit.
     rank = F.row_number().over(Window.partitionBy(*scan.part_cols).orderBy(F.col(value).desc()))
     tops = data.withColumn("_r", rank).where(F.col("_r") <= k)
-    summ = tops.groupBy(*scan.part_cols).agg(F.collect_list(value).alias("_top"))
+    summ = scan.spanning(tops.groupBy(*scan.part_cols).agg(F.collect_list(value).alias("_top")))
     w = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summ.select(
         *scan.part_cols,

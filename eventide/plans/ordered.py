@@ -7,11 +7,11 @@ task, so a key holding a third of the data would serialise the job. Instead:
 1. ``repartitionByRange(n, *keys, *order)`` splits the data into ``n`` chunks
    that are contiguous ranges of (key, order). A hot key spans many chunks;
    the range partitioner samples the keys, so chunks stay balanced whatever
-   the distribution. The tagged rows are checkpointed to the shared
-   checkpoint folder once: every later branch (windows, summaries) must see
-   the same chunk bounds, and a re-sampled range exchange would not
-   guarantee that. The checkpoint also cuts the lineage, so a lost executor
-   does not replay the scan.
+   the distribution. The tagged rows are written once, as a parquet table
+   in the shared checkpoint folder: every later branch (windows, summaries)
+   must see the same chunk bounds, which a re-sampled range exchange would
+   not guarantee. The written table also cuts the lineage, so a lost
+   executor does not replay the scan, and summaries read only their columns.
 2. Windows run per ``(key, chunk)``, in parallel.
 3. Each operator states what it needs from the key's earlier (or later)
    chunks as aggregates over a per-(key, chunk) summary. A key can continue
@@ -29,7 +29,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.config import checkpoint_root, default_partitions
+from eventide.config import default_partitions, scratch_path
 
 CHUNK = "_chunk"
 
@@ -54,11 +54,13 @@ class KeyedScan:
         self.order = list(order)
         n = partitions or default_partitions(df.sparkSession)
         self.partitions = n
-        checkpoint_root(df.sparkSession)
+        spark = df.sparkSession
         tagged = df.repartitionByRange(n, *_cols(self.keys + self.order)).withColumn(
             CHUNK, F.spark_partition_id()
         )
-        self.data = tagged.checkpoint(eager=True)
+        path = scratch_path(spark, "ordered_chunks")
+        tagged.write.parquet(path)
+        self.data = spark.read.parquet(path)
 
     @property
     def part_cols(self) -> list[str]:
@@ -86,7 +88,7 @@ class KeyedScan:
         looks at later chunks, nearest first). Rows of a chunk with no such
         neighbour get nulls.
         """
-        summ = df.groupBy(*self.part_cols).agg(*[e.alias(n) for n, e in summary.items()])
+        summ = self.spanning(df.groupBy(*self.part_cols).agg(*[e.alias(n) for n, e in summary.items()]))
         if frame[0] > 0:
             # Later chunks: scan the summary backwards with a preceding frame,
             # which Spark evaluates incrementally.
@@ -111,6 +113,19 @@ class KeyedScan:
         joined = df.join(F.broadcast(renamed), on=cond, how="left")
         return joined.drop("_c_chunk", *[f"_c_{k}" for k in self.keys])
 
+    def spanning(self, summ: DataFrame) -> DataFrame:
+        """Rows of a per-(key, chunk) table whose key is its chunk's first or last key.
+
+        Only those keys can continue across a chunk boundary, so the result
+        has at most two rows per chunk whatever the number of keys.
+        """
+        if not self.keys:
+            return summ
+        k = F.struct(*[F.col(c) for c in self.keys])
+        ends = summ.groupBy(CHUNK).agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"))
+        tagged = summ.join(F.broadcast(ends), CHUNK)
+        return tagged.where(k.eqNullSafe(F.col("_lo")) | k.eqNullSafe(F.col("_hi"))).drop("_lo", "_hi")
+
     def row_number(self, df: DataFrame, name: str = "rn") -> DataFrame:
         """1-based position of each row among its key's rows, over all chunks."""
         local = df.withColumn("_local_rn", F.row_number().over(self.window()))
