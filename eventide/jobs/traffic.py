@@ -38,6 +38,17 @@ UNIQUE_VISITORS_HOURLY_SQL = """
 SELECT CAST(floor(ts / 3600) * 3600 AS BIGINT) AS hour_start, count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
 """
+PAGE_VIEWS_RUNNING_SQL = """
+SELECT ts, sum(n) OVER (ORDER BY ts) AS pv
+FROM (SELECT ts, count(*) AS n FROM user_behavior WHERE behavior = 'pv' GROUP BY ts)
+"""
+UNIQUE_VISITORS_RUNNING_SQL = """
+WITH pv AS (SELECT user_id, ts FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT min(ts) AS ts, user_id FROM pv GROUP BY user_id),
+s AS (SELECT DISTINCT ts FROM pv)
+SELECT s.ts, sum(count(f.user_id)) OVER (ORDER BY s.ts) AS uv
+FROM s LEFT JOIN f ON s.ts = f.ts GROUP BY s.ts
+"""
 MARKETING_BY_CHANNEL_SQL = "SELECT channel, behavior, count(*) AS cnt FROM marketing_events GROUP BY channel, behavior"
 MARKETING_BY_BEHAVIOR_SQL = "SELECT behavior, count(*) AS cnt FROM marketing_events GROUP BY behavior"
 AD_CLICKS_BY_PROVINCE_SQL = "SELECT province, ad_id, count(*) AS cnt FROM ad_click_log GROUP BY province, ad_id"
@@ -68,6 +79,16 @@ def unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return agg.unique_visitors(read_table(spark, folder, "user_behavior"))
 
 
+def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative page views at each second of event time."""
+    return agg.page_views_running(read_table(spark, folder, "user_behavior"))
+
+
+def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative distinct page-viewing users at each second of event time."""
+    return agg.unique_visitors_running(read_table(spark, folder, "user_behavior"))
+
+
 def unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
     return agg.unique_visitors_approx(read_table(spark, folder, "user_behavior"))
 

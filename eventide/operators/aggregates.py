@@ -43,6 +43,34 @@ def word_count_running(lines: DataFrame, line_id: str = "line_id", value: str =
     return out.select(line_id, "pos", "word", F.col("cnt").cast("bigint"))
 
 
+def _running_total(per_second: DataFrame, value: str, name: str, partitions: int | None) -> DataFrame:
+    """Cumulative sum of ``value`` over seconds, as one series scanned in parallel chunks."""
+    scan = KeyedScan(per_second, [], ["ts"], partitions)
+    local = scan.data.withColumn("_run", F.sum(value).over(scan.running()))
+    out = scan.carry(local, {"_before": F.sum(value)}, {"_before": F.sum})
+    return out.select("ts", (F.coalesce("_before", F.lit(0)) + F.col("_run")).alias(name))
+
+
+def page_views_running(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Page views so far at each second of event time holding a page view."""
+    per_second = page_view_rows(df).groupBy("ts").agg(F.count(F.lit(1)).alias("_n"))
+    return _running_total(per_second, "_n", "pv", partitions)
+
+
+def unique_visitors_running(df: DataFrame, user: str = "user_id", partitions: int | None = None) -> DataFrame:
+    """Distinct page-viewing users so far at each second of event time holding a page view.
+
+    A user counts from the first second they viewed a page: first-seen seconds
+    come from a partial ``min`` per user, then new users per second are summed
+    over time.
+    """
+    pv = page_view_rows(df)
+    first = pv.groupBy(user).agg(F.min("ts").alias("ts")).groupBy("ts").agg(F.count(F.lit(1)).alias("_new"))
+    seconds = pv.select("ts").distinct()
+    per_second = seconds.join(first, "ts", "left").fillna(0, ["_new"])
+    return _running_total(per_second, "_new", "uv", partitions)
+
+
 def page_views(df: DataFrame) -> DataFrame:
     return page_view_rows(df).agg(F.count(F.lit(1)).alias("pv"))
 
@@ -107,7 +135,7 @@ def top_ads_per_province(df: DataFrame, k: int = 3) -> DataFrame:
 
 __all__ = [
     "CHUNK", "ad_clicks_by_province", "count_by", "marketing_by_behavior", "marketing_by_channel",
-    "page_view_rows", "page_views", "page_views_hourly", "top_ads_per_province", "unique_visitors",
+    "page_view_rows", "page_views", "page_views_hourly", "page_views_running", "unique_visitors_running", "top_ads_per_province", "unique_visitors",
     "unique_visitors_approx", "unique_visitors_hourly", "unique_visitors_hourly_approx", "word_count",
     "word_count_running", "word_tokens",
 ]
