@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans import CHUNK, KeyedScan, global_prefix_max
+from eventide.plans import BUCKET, CHUNK, KeyedScan, global_prefix_max
 
 # Stage predicates as SQL conditions (a Column or a condition string is accepted).
 HIGH = "vc >= 50"
@@ -111,9 +111,12 @@ def with_halo(scan: KeyedScan, df: DataFrame, within: int, time: str = "ts") ->
     targets = a.join(b, cond).groupBy(*[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{CHUNK}").alias(CHUNK)).agg(
         F.collect_list(F.struct(F.col(f"b.{CHUNK}").alias("c"), F.col("b._first").alias("f"))).alias("_targets")
     )
-    tagged = df.join(F.broadcast(targets), scan.part_cols, "left")
+    tagged = df.join(F.broadcast(targets), keys + [CHUNK], "left")
     reach = F.filter(F.coalesce("_targets", F.array()), lambda x: x["f"] < F.col(time) + within)
-    copies = tagged.withColumn("_t", F.explode(reach)).withColumn(CHUNK, F.col("_t.c")).drop("_t", "_targets")
+    copies = (
+        tagged.withColumn("_t", F.explode(reach)).withColumn(CHUNK, F.col("_t.c"))
+        .withColumn(BUCKET, scan.bucket_for(F.col(CHUNK))).drop("_t", "_targets")
+    )
     base = tagged.drop("_targets")
     return base.withColumn("_halo", F.lit(False)).unionByName(copies.withColumn("_halo", F.lit(True)))
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans import CHUNK, KeyedScan
+from eventide.plans import BUCKET, CHUNK, KeyedScan
 
 
 def _levels(df: DataFrame, value: str, *cols: str) -> DataFrame:
@@ -128,7 +128,8 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
             out.append(sorted(heap, reverse=True))
         return pd.DataFrame({order: pdf[order].to_numpy(), key: pdf[key].to_numpy(), f"top{k}": out})
 
-    return joined.select(order, key, value, CHUNK, "_carry").groupBy(key, CHUNK).applyInPandas(fold, out_schema)
+    return joined.select(order, key, value, BUCKET, CHUNK, "_carry").groupBy(key, BUCKET, CHUNK).applyInPandas(
+        fold, out_schema)
 
 
 def dedup_first(df: DataFrame, keys: tuple[str, ...] = ("sensor_id", "vc"), order: str = "seq") -> DataFrame:

@@ -1,5 +1,5 @@
 """Reusable plan shapes: ordered per-key scans that stay parallel under skew."""
 
-from eventide.plans.ordered import CHUNK, KeyedScan, global_prefix_max
+from eventide.plans.ordered import BUCKET, CHUNK, KeyedScan, global_prefix_max
 
-__all__ = ["CHUNK", "KeyedScan", "global_prefix_max"]
+__all__ = ["BUCKET", "CHUNK", "KeyedScan", "global_prefix_max"]

@@ -12,6 +12,10 @@ task, so a key holding a third of the data would serialise the job. Instead:
    must see the same chunk bounds, which a re-sampled range exchange would
    not guarantee. The written table also cuts the lineage, so a lost
    executor does not replay the scan, and summaries read only their columns.
+   The table is bucketed on a per-chunk bucket key chosen so that chunk c
+   lands in bucket c: reading it back is already hash-partitioned, so the
+   per-(key, chunk) windows and summaries need no second shuffle, and each
+   task holds exactly one chunk.
 2. Windows run per ``(key, chunk)``, in parallel.
 3. Each operator states what it needs from the key's earlier (or later)
    chunks as aggregates over a per-(key, chunk) summary. A key can continue
@@ -24,6 +28,7 @@ With no keys the same plan gives a global scan (one series over all rows).
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +37,30 @@ from pyspark.sql import functions as F
 from eventide.config import default_partitions, scratch_path
 
 CHUNK = "_chunk"
+BUCKET = "_bucket"
 
 Combine = Callable[[Column], Column]
 
 
+_BUCKET_KEYS: dict[int, list[int]] = {}
+
+
+def bucket_keys(spark, n: int) -> list[int]:
+    """For each bucket b in [0, n), an int whose bucket hash (Murmur3, as bucketing and
+    hash partitioning use) is b. Found once per n from a small generated range."""
+    if n in _BUCKET_KEYS:
+        return _BUCKET_KEYS[n]
+    size = 16 * n + 1024
+    while True:
+        cand = spark.range(0, size).select(F.col("id").cast("int").alias("x"))
+        found = cand.groupBy(F.pmod(F.hash("x"), F.lit(n)).alias("b")).agg(F.min("x").alias("x")).collect()
+        table = {r.b: r.x for r in found}
+        if len(table) == n:
+            _BUCKET_KEYS[n] = [table[b] for b in range(n)]
+            return _BUCKET_KEYS[n]
+        size *= 4
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
@@ -55,16 +80,25 @@ class KeyedScan:
         n = partitions or default_partitions(df.sparkSession)
         self.partitions = n
         spark = df.sparkSession
-        tagged = df.repartitionByRange(n, *_cols(self.keys + self.order)).withColumn(
-            CHUNK, F.spark_partition_id()
+        self.bucket_of = bucket_keys(spark, n)
+        keys_of_bucket = F.array(*[F.lit(x) for x in self.bucket_of])
+        tagged = (
+            df.repartitionByRange(n, *_cols(self.keys + self.order))
+            .withColumn(CHUNK, F.spark_partition_id())
+            .withColumn(BUCKET, F.element_at(keys_of_bucket, F.col(CHUNK) + 1))
         )
         path = scratch_path(spark, "ordered_chunks")
-        tagged.write.parquet(path)
-        self.data = spark.read.parquet(path)
+        name = "eventide_chunks_" + os.path.basename(path)
+        tagged.write.bucketBy(n, BUCKET).option("path", path).saveAsTable(name)
+        self.data = spark.table(name)
 
     @property
     def part_cols(self) -> list[str]:
-        return self.keys + [CHUNK]
+        return self.keys + [BUCKET, CHUNK]
+
+    def bucket_for(self, chunk: Column) -> Column:
+        """The bucket key of a chunk number (for rows moved to another chunk)."""
+        return F.element_at(F.array(*[F.lit(x) for x in self.bucket_of]), chunk + 1)
 
     def window(self) -> Window:
         """Window over a key's rows in one chunk, in scan order."""
@@ -151,4 +185,5 @@ def global_prefix_max(
     w = scan.window().rowsBetween(Window.unboundedPreceding, -1)
     local = scan.data.withColumn("_local_max", F.max(value).over(w))
     out = scan.carry(local, {"_carry_max": F.max(value)}, {"_carry_max": F.max})
-    return out.withColumn(name, F.greatest("_local_max", "_carry_max")).drop("_local_max", "_carry_max", CHUNK)
+    return out.withColumn(name, F.greatest("_local_max", "_carry_max")).drop(
+        "_local_max", "_carry_max", CHUNK, BUCKET)
