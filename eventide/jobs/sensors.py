@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import reading_json
+from eventide.jobs.feeds import SENSOR_FEED_PARSE_SQL
 from eventide.operators import alerts, lateness, running, timers, windows
 from eventide.operators import partitioning as parts
 from eventide.operators import transforms as tf
@@ -43,7 +44,11 @@ FROM {_LEVELS}
 DEDUP_FIRST_SQL = """
 SELECT sensor_id, arg_min(ts, seq) AS ts, vc, min(seq) AS seq FROM sensor_readings GROUP BY sensor_id, vc
 """
-UNION_ALL_READINGS_SQL = "SELECT sensor_id, ts, vc, 'readings' AS source FROM sensor_readings"
+UNION_ALL_SQL = f"""
+SELECT sensor_id, ts, vc, 'readings' AS source FROM sensor_readings
+UNION ALL
+SELECT sensor_id, ts * 1000, vc, 'feed' FROM ({SENSOR_FEED_PARSE_SQL})
+"""
 TIMER_EVENT_SQL = f"SELECT DISTINCT sensor_id, ts + 5000 AS timer_ts FROM {_LEVELS}"
 TIMER_RECURRING_SQL = f"""
 SELECT DISTINCT sensor_id, {_ARRIVAL} + 200 * k AS timer_ts FROM {_LEVELS}, range(1, 6) r(k)

@@ -50,6 +50,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An unbounded stream of text lines from files landing under ``path`` (replayable)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path`` (splittable, no line numbers)."""
     return spark.read.text(path)
