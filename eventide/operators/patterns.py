@@ -149,22 +149,24 @@ def times(df: DataFrame, n: int = 2, cond: Cond = HIGH, partitions: int | None =
     return times_range(df, n, n, cond, partitions)
 
 
+def _lengths(low: int, high: int, have: Column) -> Column:
+    """Match lengths in [low, high] for which ``have`` earlier rows are enough."""
+    return F.filter(F.sequence(F.lit(low), F.lit(high)), lambda n: have >= n - 1)
+
+
+def _last(arr: str, n: Column) -> Column:
+    """The last ``n`` elements of an array column (empty for n = 0)."""
+    return F.when(n > 0, F.slice(arr, -n, n)).otherwise(F.slice(arr, 1, 0))
+
+
 def times_range(df: DataFrame, low: int = 2, high: int = 3, cond: Cond = HIGH,
                 partitions: int | None = None) -> DataFrame:
-    """Every run of ``low`` to ``high`` successive ``cond`` rows."""
+    """Every run of ``low`` to ``high`` successive ``cond`` rows (one pass for all lengths)."""
     scan = _scan(on_time_readings(df, partitions=partitions).where(_c(cond)), partitions)
     prev = previous_rows(scan, scan.data, high - 1, ORDER, "_prev")
-    prev_seqs = F.transform("_prev", lambda x: x["seq"])
-    out = []
-    for length in range(low, high + 1):
-        need = length - 1
-        run = F.concat(F.slice(prev_seqs, -need, need), F.array("seq")) if need else F.array("seq")
-        sel = prev.where(F.size("_prev") >= need) if need else prev
-        out.append(_matches(sel, run))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    ex = prev.withColumn("_len", F.explode(_lengths(low, high, F.size("_prev"))))
+    seqs = F.concat(F.transform(_last("_prev", F.col("_len") - 1), lambda x: x["seq"]), F.array("seq"))
+    return _matches(ex, seqs)
 
 
 def runs_within(df: DataFrame, min_len: int = 1, within: int = 10000, cond: Cond = HIGH,
@@ -243,19 +245,13 @@ def loop_then_next(df: DataFrame, low: int = 2, high: int = 3, loop: Cond = HIGH
         ok = ok & ~F.col("_next._loop")
     loops = previous_rows(scan, loops, high - 1, ["vc"], "_prev")
     ends = loops.where(F.col("_next").isNotNull() & ok)
-    out = []
-    for length in range(low, high + 1):
-        need = length - 1
-        prev = F.slice("_prev", -need, need)
-        seqs = F.concat(F.transform(prev, lambda x: x["seq"]), F.array("seq"), F.array(F.col("_next.seq")))
-        vcs = F.concat(F.transform(prev, lambda x: x["vc"]), F.array("vc"))
-        out.append(ends.where(F.size("_prev") >= need).select(
-            KEY, seqs.cast("array<bigint>").alias("seqs"),
-            vcs.cast("array<int>").alias("_loop_vc"), F.col("_next.vc").cast("int").alias("_next_vc")))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    ex = ends.withColumn("_len", F.explode(_lengths(low, high, F.size("_prev"))))
+    prev = _last("_prev", F.col("_len") - 1)
+    seqs = F.concat(F.transform(prev, lambda x: x["seq"]), F.array("seq"), F.array(F.col("_next.seq")))
+    vcs = F.concat(F.transform(prev, lambda x: x["vc"]), F.array("vc"))
+    return ex.select(
+        KEY, seqs.cast("array<bigint>").alias("seqs"),
+        vcs.cast("array<int>").alias("_loop_vc"), F.col("_next.vc").cast("int").alias("_next_vc"))
 
 
 def not_followed_then(df: DataFrame, first: Cond = HIGH, absent: Cond = LOW, then: Cond = HIGH,
