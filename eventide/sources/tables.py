@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     landed feed files are bounded batches, and many files spread over tasks.
     A final newline ends the last line rather than starting an empty one.
     """
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     return whole.select(
         F.input_file_name().alias("file_name"),
