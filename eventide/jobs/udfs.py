@@ -45,7 +45,7 @@ def udf_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def udf_keyed_process(spark: SparkSession, folder: str) -> DataFrame:
-    """A user keyed process (counter state, timer per reading) over each sensor in arrival order."""
+    """A user keyed process (reading counter, a timer 5 s after each reading) per sensor in arrival order."""
     r = _readings(spark, folder).where(F.col("vc").isNotNull()).select("sensor_id", "seq", "ts")
-    return udfs.keyed_process(r, "sensor_id", "seq", udfs.timer_after_each,
-                              "sensor_id string, seq bigint, count bigint, timer_ts bigint, fired_before bigint")
+    return udfs.keyed_process(r, "sensor_id", "seq", udfs.TimerAfterEach(5000),
+                              "sensor_id string, timer_ts bigint, fired_at bigint, readings_so_far bigint")

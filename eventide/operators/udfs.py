@@ -213,34 +213,74 @@ def window_summary(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
                          "cnt": [len(rows)], "max_vc": [rows["vc"].max()]})
 
 
-def keyed_process(df: DataFrame, key: str, order: str, fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
-                  schema: str) -> DataFrame:
-    """Run ``fn(key, rows)`` over each key's rows sorted by ``order``.
+class KeyedProcess(Protocol):
+    """A user process over one key's rows in order, with state and timers.
 
-    A user state machine is sequential per key, so each key is one group; on
-    streams the same function runs per micro-batch with state kept by Spark
-    (``applyInPandasWithState``).
+    ``init(key)`` gives the starting state, ``process(key, state, rows)`` is
+    called per batch of rows in order and returns ``(output, state)``, and
+    ``finish(key, state)`` runs at end of input (e.g. to fire pending timers).
     """
-    def run(k: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(k[0], pdf.sort_values(order, kind="stable"))
-
-    return df.groupBy(key).applyInPandas(run, schema)
-
-
-def timer_after_each(key: Any, rows: pd.DataFrame, delay: int = 5000) -> pd.DataFrame:
-    """Example keyed process: a per-key counter (state) and a timer ``delay`` ms after
-    each reading; a timer fires when a later reading passes it, or at end of input."""
-    out_key, out_seq, out_count, out_timer, out_fired = [], [], [], [], []
-    pending: list[int] = []
-    count = 0
-    for seq, ts in zip(rows["seq"].to_numpy(), rows["ts"].to_numpy()):
-        count += 1
-        fired = [t for t in pending if t <= ts]
-        pending = [t for t in pending if t > ts] + [int(ts) + delay]
-        out_key.append(key)
-        out_seq.append(int(seq))
-        out_count.append(count)
-        out_timer.append(int(ts) + delay)
-        out_fired.append(len(fired))
-    return pd.DataFrame({"sensor_id": out_key, "seq": out_seq, "count": out_count,
-                         "timer_ts": out_timer, "fired_before": out_fired})
+
+    def init(self, key: Any) -> Any: ...
+    def process(self, key: Any, state: Any, rows: pd.DataFrame) -> tuple[pd.DataFrame, Any]: ...
+    def finish(self, key: Any, state: Any) -> pd.DataFrame: ...
+
+
+def keyed_process(df: DataFrame, key: str, order: str, proc: KeyedProcess, schema: str) -> DataFrame:
+    """Run ``proc`` over each key's rows sorted by ``order``.
+
+    Rows are clustered by key and sorted by (key, order) before grouping, so
+    each key's rows reach the function in order, as a stream of Arrow
+    batches: memory per task stays bounded by a batch plus the user's state.
+    A user state machine is sequential per key, so a key is one task; the
+    built-in stateful operators use chunked scans instead.
+    """
+    def run(k: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = proc.init(k[0])
+        for b in batches:
+            out, state = proc.process(k[0], state, b)
+            if len(out):
+                yield out
+        tail = proc.finish(k[0], state)
+        if len(tail):
+            yield tail
+
+    ordered = df.repartition(key).sortWithinPartitions(key, order)
+    return ordered.groupBy(key).applyInPandas(run, schema)
+
+
+class TimerAfterEach:
+    """Example keyed process: a per-key counter (state) and an event-time timer ``delay``
+    ms after each reading. A timer fires when a later reading's time passes it; the
+    timers still pending at end of input fire then. One output row per firing."""
+
+    def __init__(self, delay: int = 5000) -> None:
+        self.delay = delay
+
+    def init(self, key):
+        return {"count": 0, "pending": []}
+
+    def process(self, key, state, rows):
+        fired_ts, fired_at, counts = [], [], []
+        for ts in rows["ts"].to_numpy():
+            ts = int(ts)
+            state["count"] += 1
+            due = sorted(t for t in state["pending"] if t <= ts)
+            state["pending"] = [t for t in state["pending"] if t > ts] + [ts + self.delay]
+            fired_ts += due
+            fired_at += [ts] * len(due)
+            counts += [state["count"]] * len(due)
+        return self._rows(key, fired_ts, fired_at, counts), state
+
+    def finish(self, key, state):
+        due = sorted(set(state["pending"]))
+        return self._rows(key, due, [None] * len(due), [state["count"]] * len(due))
+
+    @staticmethod
+    def _rows(key, timer_ts, fired_at, counts):
+        return pd.DataFrame({
+            "sensor_id": pd.Series([key] * len(timer_ts), dtype=object),
+            "timer_ts": pd.Series(timer_ts, dtype="int64"),
+            "fired_at": pd.Series(fired_at, dtype="Int64"),
+            "readings_so_far": pd.Series(counts, dtype="int64"),
+        })

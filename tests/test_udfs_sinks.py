@@ -74,3 +74,32 @@ def test_partition_writer_one_connection_per_task(spark, tmp_path):
     files = os.listdir(tmp_path)
     assert len(files) == 3
     assert sum(len(json.load(open(tmp_path / f))) for f in files) == 30
+
+
+class OrderCheck:
+    """Test process: reports whether each key's rows arrived in ascending order."""
+
+    def init(self, key):
+        return {"last": None, "ok": True, "n": 0}
+
+    def process(self, key, state, rows):
+        import pandas as pd
+
+        for s in rows["seq"].to_numpy():
+            if state["last"] is not None and s < state["last"]:
+                state["ok"] = False
+            state["last"] = int(s)
+            state["n"] += 1
+        return pd.DataFrame({"k": [], "ok": [], "n": []}), state
+
+    def finish(self, key, state):
+        import pandas as pd
+
+        return pd.DataFrame({"k": [key], "ok": [state["ok"]], "n": [state["n"]]})
+
+
+def test_keyed_process_sees_rows_in_order(spark):
+    rows = [("hot" if i % 4 else "cold", i, i % 7, (i * 7919) % 30011) for i in range(30000)]
+    df = readings(spark, rows).repartition(6)
+    out = udfs.keyed_process(df, "sensor_id", "seq", OrderCheck(), "k string, ok boolean, n long").collect()
+    assert {r.k: (r.ok, r.n) for r in out} == {"hot": (True, 22500), "cold": (True, 7500)}
