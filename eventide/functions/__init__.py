@@ -3,10 +3,12 @@
 from eventide.functions.numbers import strict_int, unicode_digits_to_ascii
 from eventide.functions.records import reading_json
 from eventide.functions.text import split_fields, split_words
-from eventide.functions.time import arrival_ms, tumble_start
+from eventide.functions.time import arrival_ms, epoch, event_time, tumble_start
 
 __all__ = [
     "arrival_ms",
+    "epoch",
+    "event_time",
     "reading_json",
     "split_fields",
     "split_words",

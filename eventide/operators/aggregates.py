@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import split_words, tumble_start
-from eventide.plans import CHUNK, KeyedScan
+from eventide.plans import KeyedScan
 
 PAGE_VIEW = "pv"
 
@@ -134,7 +134,7 @@ def top_ads_per_province(df: DataFrame, k: int = 3) -> DataFrame:
 
 
 __all__ = [
-    "CHUNK", "ad_clicks_by_province", "count_by", "marketing_by_behavior", "marketing_by_channel",
+    "ad_clicks_by_province", "count_by", "marketing_by_behavior", "marketing_by_channel",
     "page_view_rows", "page_views", "page_views_hourly", "page_views_running", "unique_visitors_running", "top_ads_per_province", "unique_visitors",
     "unique_visitors_approx", "unique_visitors_hourly", "unique_visitors_hourly_approx", "word_count",
     "word_count_running", "word_tokens",

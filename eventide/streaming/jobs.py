@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions import arrival_ms, split_words
+from eventide.functions import arrival_ms, epoch, event_time, split_words
 from eventide.operators.reconcile import payments, receipts_with_id
 from eventide.sources.feed import parse_messages, split_feed
 from eventide.streaming.sinks import BatchTable
@@ -86,7 +86,7 @@ def rising_alerts(readings: DataFrame, out: str, checkpoint: str, delay: int = 5
     event-time timer on the arrival clock: a deadline fires when a later reading of the
     sensor arrives at or after it, or when the arrival watermark passes it."""
     rows = readings.where(F.col("vc").isNotNull()).withColumn("a", arrival_ms("seq")).withColumn(
-        "arrival", F.timestamp_millis("a")).withWatermark("arrival", "0 seconds")
+        "arrival", event_time("a")).withWatermark("arrival", "0 seconds")
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last, deadline = state.get if state.exists else (None, None)
@@ -123,11 +123,11 @@ def rising_alerts(readings: DataFrame, out: str, checkpoint: str, delay: int = 5
 def window_counts(readings: DataFrame, out: str, checkpoint: str, size: str = "5 seconds",
                   delay: str = "2 seconds", **kw) -> StreamingQuery:
     """Counts per sensor and event-time window, each emitted once when the watermark closes it."""
-    t = readings.where(F.col("vc").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
+    t = readings.where(F.col("vc").isNotNull()).withColumn("event_time", event_time("ts"))
     counts = t.withWatermark("event_time", delay).groupBy("sensor_id", F.window("event_time", size)).agg(
         F.count(F.lit(1)).alias("cnt"))
-    flat = counts.select("sensor_id", F.unix_millis(F.col("window.start")).alias("window_start"),
-                         F.unix_millis(F.col("window.end")).alias("window_end"), "cnt")
+    flat = counts.select("sensor_id", epoch(F.col("window.start")).alias("window_start"),
+                         epoch(F.col("window.end")).alias("window_end"), "cnt")
     return _start(flat, checkpoint, "append", path=out, **kw)
 
 
@@ -140,7 +140,7 @@ def followed_by_stream(readings: DataFrame, out: str, checkpoint: str, delay_ms:
     the delay does not change the pairs; later rows are dropped as late.
     """
     rows = readings.where(F.col("vc").isNotNull()).withColumn("_f", F.expr(first)).withColumn(
-        "_t", F.expr(then)).withColumn("event_time", F.timestamp_millis("ts")).withWatermark(
+        "_t", F.expr(then)).withColumn("event_time", event_time("ts")).withWatermark(
         "event_time", f"{delay_ms} milliseconds")
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
