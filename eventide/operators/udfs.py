@@ -13,7 +13,6 @@ from typing import Any, Protocol
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
