@@ -7,13 +7,10 @@ its earlier chunks are folded into a bounded carry table.
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans import BUCKET, CHUNK, KeyedScan
+from eventide.plans import CHUNK, KeyedScan
 
 
 def _levels(df: DataFrame, value: str, *cols: str) -> DataFrame:
@@ -94,8 +91,12 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
                   value: str = "vc", partitions: int | None = None) -> DataFrame:
     """After each row, the key's ``k`` highest values so far, descending, ties kept.
 
-    Within a chunk the fold keeps a k-heap per row (linear); the chunk starts
-    from the top k of the key's earlier chunks.
+    Inserting v into a sorted top list gives ``t1' = max(t1, v)`` and
+    ``t_m' = max(t_m, min(v, t_{m-1}))``; unrolled, every level is a running
+    maximum: ``t_m(i) = max over j <= i of min(v_j, t_{m-1}(j-1))``. So the
+    top k is k running-max windows, each reading the level above it one row
+    back, all in the JVM. A chunk starts from the top k of the key's earlier
+    chunks (a bounded carry).
     """
     scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
     data = scan.data
@@ -108,28 +109,19 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
         *scan.part_cols,
         F.slice(F.sort_array(F.flatten(F.collect_list("_top").over(w)), asc=False), 1, k).alias("_carry"),
     ).where(F.size("_carry") > 0)
-    joined = data.join(F.broadcast(carried), on=scan.part_cols, how="left")
-
-    key_type = df.schema[key].dataType.simpleString()
-    out_schema = f"{order} bigint, {key} {key_type}, top{k} array<int>"
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        start = pdf["_carry"].iloc[0]
-        heap: list[int] = sorted(int(x) for x in start)[:k] if start is not None else []
-        heapq.heapify(heap)
-        out = []
-        for v in pdf[value].to_numpy():
-            v = int(v)
-            if len(heap) < k:
-                heapq.heappush(heap, v)
-            elif v > heap[0]:
-                heapq.heapreplace(heap, v)
-            out.append(sorted(heap, reverse=True))
-        return pd.DataFrame({order: pdf[order].to_numpy(), key: pdf[key].to_numpy(), f"top{k}": out})
-
-    return joined.select(order, key, value, BUCKET, CHUNK, "_carry").groupBy(key, BUCKET, CHUNK).applyInPandas(
-        fold, out_schema)
+    cur = data.join(F.broadcast(carried), on=scan.part_cols, how="left")
+    win, run = scan.window(), scan.running()
+    v = F.col(value)
+    for m in range(1, k + 1):
+        start = F.get(F.col("_carry"), m - 1)
+        if m == 1:
+            x = v
+        else:
+            above = F.coalesce(F.lag(f"_t{m - 1}").over(win), F.get(F.col("_carry"), m - 2))
+            x = F.when(above.isNotNull(), F.least(v, above))
+        cur = cur.withColumn(f"_x{m}", x).withColumn(f"_t{m}", F.greatest(F.max(f"_x{m}").over(run), start))
+    top = F.filter(F.array(*[F.col(f"_t{m}") for m in range(1, k + 1)]), lambda t: t.isNotNull())
+    return cur.select(order, key, top.cast("array<int>").alias(f"top{k}"))
 
 
 def dedup_first(df: DataFrame, keys: tuple[str, ...] = ("sensor_id", "vc"), order: str = "seq") -> DataFrame:

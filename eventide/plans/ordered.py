@@ -156,9 +156,9 @@ class KeyedScan:
         if not self.keys:
             return summ
         k = F.struct(*[F.col(c) for c in self.keys])
-        ends = summ.groupBy(CHUNK).agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"))
-        tagged = summ.join(F.broadcast(ends), CHUNK)
-        return tagged.where(k.eqNullSafe(F.col("_lo")) | k.eqNullSafe(F.col("_hi"))).drop("_lo", "_hi")
+        per_chunk = Window.partitionBy(BUCKET, CHUNK)
+        ends = summ.withColumn("_lo", F.min(k).over(per_chunk)).withColumn("_hi", F.max(k).over(per_chunk))
+        return ends.where(k.eqNullSafe(F.col("_lo")) | k.eqNullSafe(F.col("_hi"))).drop("_lo", "_hi")
 
     def row_number(self, df: DataFrame, name: str = "rn") -> DataFrame:
         """1-based position of each row among its key's rows, over all chunks."""
