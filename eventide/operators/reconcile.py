@@ -86,16 +86,19 @@ def order_match_once(orders: DataFrame, receipts: DataFrame, partitions: int | N
         F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("_cstart")
     )
     runs = runs.withColumn("_run_pos", F.col("_k") - run_start + 1)
-    matched = runs.where(F.col("_run_pos") % 2 == 0)
+    runs = runs.withColumn("_is_match", (F.col("_run_pos") % 2 == 0).cast("int"))
+    # Matches are numbered in processing order: a running count carried across chunks.
+    runs = runs.withColumn("_lm", F.sum("_is_match").over(scan.running()))
+    numbered = scan.carry(runs, {"_cm": F.sum("_is_match")}, {"_cm": F.sum}).withColumn(
+        "match_no", F.coalesce("_cm", F.lit(0)) + F.col("_lm"))
+    matched = numbered.where(F.col("_is_match") == 1)
     prev_order = F.coalesce("_prev_order", F.col("_last.order_id"))
     prev_order_ts = F.coalesce("_prev_order_ts", F.col("_last.order_ts"))
     prev_receipt_ts = F.coalesce("_prev_receipt_ts", F.col("_last.receipt_ts"))
-    pairs = matched.select(
-        "tx_id", "_k",
+    numbered = matched.select(
+        "tx_id", "match_no",
         F.when(F.col("side") == 0, F.col("order_id")).otherwise(prev_order).alias("order_id"),
         F.when(F.col("side") == 0, F.col("order_ts")).otherwise(prev_order_ts).alias("order_ts"),
         F.when(F.col("side") == 1, F.col("receipt_ts")).otherwise(prev_receipt_ts).alias("receipt_ts"),
     )
-    scan2 = KeyedScan(pairs, ["tx_id"], ["_k"], partitions)
-    numbered = scan2.row_number(scan2.data, "match_no")
     return numbered.select("tx_id", F.col("match_no").cast("int"), "order_id", "order_ts", "receipt_ts")
