@@ -40,8 +40,10 @@ def rising_alert(df: DataFrame, delay: int = 5000, keys: tuple[str, ...] = ("sen
         .withColumn("_lrn", F.row_number().over(w))
         .withColumn("_lrn_desc", F.row_number().over(scan.window().orderBy(F.col("seq").desc())))
     )
-    local = scan.carry(local, {"_clast": F.max_by("vc", "seq")}, {"_clast": F.last}, frame=(-1, -1))
-    local = scan.carry(local, {"_cnext": F.min_by("a", "seq")}, {"_cnext": F.first}, frame=(1, 1))
+    local = scan.carry(local, {"_clast": F.max_by("vc", "seq")}, {"_clast": F.last}, frame=(-1, -1),
+                       source=scan.data)
+    local = scan.carry(local, {"_cnext": F.min_by("a", "seq")}, {"_cnext": F.first}, frame=(1, 1),
+                       source=scan.data)
     prev = F.coalesce("_lag", F.when(F.col("_lrn") == 1, F.col("_clast")))
     nxt = F.coalesce("_lead_a", F.when(F.col("_lrn_desc") == 1, F.col("_cnext")))
     flagged = local.withColumn("_rise", prev.isNull() | (F.col("vc") > prev)).withColumn("_next_a", nxt)

@@ -74,6 +74,7 @@ def order_match_once(orders: DataFrame, receipts: DataFrame, partitions: int | N
         local,
         {"_last": F.max(last), "_before": F.count(F.lit(1))},
         {"_last": F.last, "_before": F.sum},
+        source=scan.data,
     ).withColumn("_last", F.when(F.col("_local_rn") == 1, F.col("_last")))
     prev_side = F.coalesce("_prev_side", F.col("_last.side"))
     k = F.coalesce("_before", F.lit(0)) + F.col("_local_rn")

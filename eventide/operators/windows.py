@@ -93,7 +93,7 @@ def window_session(df: DataFrame, gap: int = 5000, key: str = "sensor_id", parti
     scan = KeyedScan(t, [key], ["a", "seq"], partitions)
     w = scan.window()
     local = scan.data.withColumn("_prev", F.lag("a").over(w)).withColumn("_lrn", F.row_number().over(w))
-    local = scan.carry(local, {"_clast": F.max("a")}, {"_clast": F.max})
+    local = scan.carry(local, {"_clast": F.max("a")}, {"_clast": F.max}, source=scan.data)
     prev = F.coalesce("_prev", F.when(F.col("_lrn") == 1, F.col("_clast")))
     starts = local.withColumn("_new", F.when(prev.isNull() | (F.col("a") - prev > gap), 1).otherwise(0))
     sessions = _session_ids(scan, starts)
@@ -115,7 +115,7 @@ def window_session_dynamic(df: DataFrame, key: str = "sensor_id", partitions: in
     scan = KeyedScan(t.select(key, "a", "seq", "vc", "_end"), [key], ["a", "seq"], partitions)
     w = scan.window().rowsBetween(Window.unboundedPreceding, -1)
     local = scan.data.withColumn("_reach", F.max("_end").over(w))
-    local = scan.carry(local, {"_creach": F.max("_end")}, {"_creach": F.max})
+    local = scan.carry(local, {"_creach": F.max("_end")}, {"_creach": F.max}, source=scan.data)
     reach = F.greatest("_reach", "_creach")
     starts = local.withColumn("_new", F.when(reach.isNull() | (F.col("a") > reach), 1).otherwise(0))
     sessions = _session_ids(scan, starts)

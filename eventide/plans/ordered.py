@@ -80,6 +80,7 @@ class KeyedScan:
         n = partitions or default_partitions(df.sparkSession)
         self.partitions = n
         spark = df.sparkSession
+        self.spark = spark
         self.bucket_of = bucket_keys(spark, n)
         keys_of_bucket = F.array(*[F.lit(x) for x in self.bucket_of])
         tagged = (
@@ -87,10 +88,13 @@ class KeyedScan:
             .withColumn(CHUNK, F.spark_partition_id())
             .withColumn(BUCKET, F.element_at(keys_of_bucket, F.col(CHUNK) + 1))
         )
-        path = scratch_path(spark, "ordered_chunks")
+        self.data = self._store(tagged)
+
+    def _store(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, "ordered_chunks")
         name = "eventide_chunks_" + os.path.basename(path)
-        tagged.write.bucketBy(n, BUCKET).option("path", path).saveAsTable(name)
-        self.data = spark.table(name)
+        df.write.bucketBy(self.partitions, BUCKET).option("path", path).saveAsTable(name)
+        return self.spark.table(name)
 
     @property
     def part_cols(self) -> list[str]:
@@ -113,6 +117,7 @@ class KeyedScan:
         summary: Mapping[str, Column],
         combine: Mapping[str, Combine],
         frame: tuple[int, int] = (Window.unboundedPreceding, -1),
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Join onto ``df`` what each (key, chunk) inherits from the key's other chunks.
 
@@ -120,9 +125,12 @@ class KeyedScan:
         summary column into a window aggregate over the chunk rows in ``frame``
         (default: all earlier chunks of the key; ``(1, unboundedFollowing)``
         looks at later chunks, nearest first). Rows of a chunk with no such
-        neighbour get nulls.
+        neighbour get nulls. ``source`` (default ``df``) is what the summary
+        aggregates: pass the stored scan rows when the summary needs no
+        derived column, so the summary does not recompute ``df``.
         """
-        summ = self.spanning(df.groupBy(*self.part_cols).agg(*[e.alias(n) for n, e in summary.items()]))
+        base = df if source is None else source
+        summ = self.spanning(base.groupBy(*self.part_cols).agg(*[e.alias(n) for n, e in summary.items()]))
         if frame[0] > 0:
             # Later chunks: scan the summary backwards with a preceding frame,
             # which Spark evaluates incrementally.
