@@ -22,7 +22,11 @@ def _norm(v: Any, json_text: bool = False) -> Any:
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)):
+            v = dict(zip(v["key"], v["value"]))
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()

@@ -22,6 +22,18 @@ SELECT 'receipt' AS side, r.tx_id, CAST(NULL AS BIGINT) AS order_id FROM ({_RECE
 WHERE r.tx_id NOT IN (SELECT tx_id FROM ({_PAYS}))
 """
 
+CONNECT_STREAMS_SQL = """
+SELECT 'order' AS side, tx_id,
+       {'order_id': order_id, 'event_type': event_type, 'tx_id': tx_id, 'ts': ts} AS order_event,
+       CAST(NULL AS STRUCT(tx_id VARCHAR, pay_channel VARCHAR, ts BIGINT)) AS receipt
+FROM order_log
+UNION ALL
+SELECT 'receipt', tx_id,
+       CAST(NULL AS STRUCT(order_id BIGINT, event_type VARCHAR, tx_id VARCHAR, ts BIGINT)),
+       {'tx_id': tx_id, 'pay_channel': pay_channel, 'ts': ts}
+FROM receipt_log
+"""
+
 ORDER_MATCH_ONCE_SQL = """
 WITH rows AS (
   SELECT tx_id, 0 AS side, order_id, ts AS order_ts, CAST(NULL AS BIGINT) AS receipt_ts, ts AS t

@@ -82,6 +82,17 @@ UNION ALL SELECT sensor_id, [p2, p1, seq, next_seq] FROM hi WHERE p2 IS NOT NULL
 
 
 CEP_NEXT_SQL = _next_sql(False)
+
+# cep_next matches with their stage-to-levels map.
+CEP_SELECT_SQL = _ON_TIME + _HIGH + """,
+levels AS (SELECT *, lag(vc) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS v1,
+              lag(vc, 2) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS v2 FROM hi)
+SELECT sensor_id, [p1, seq, next_seq] AS seqs, MAP {'loop': [v1, vc], 'next': [next_vc]} AS stages
+FROM levels WHERE p1 IS NOT NULL AND next_vc BETWEEN 48 AND 52
+UNION ALL
+SELECT sensor_id, [p2, p1, seq, next_seq], MAP {'loop': [v2, v1, vc], 'next': [next_vc]}
+FROM levels WHERE p2 IS NOT NULL AND next_vc BETWEEN 48 AND 52
+"""
 CEP_GREEDY_SQL = _next_sql(True)
 
 
