@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,30 +28,35 @@ def build_session(app: str = "eventide", master: str | None = None, **conf: str)
     return builder.getOrCreate()
 
 
+# Temporary roots made for local-mode sessions, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh temporary folder; a cluster session must name one,
-    because a machine-local folder is not visible to every executor.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Only a local-mode session without either gets a fresh temporary folder; a
+    cluster session must name one, because a machine-local folder is not
+    visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    root = sc.getConf().get(CHECKPOINT_KEY) or _LOCAL_ROOTS.get(sc.applicationId)
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder on this cluster")
-        root = tempfile.mkdtemp(prefix="eventide-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="eventide-ckpt-")
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
+    return "/".join([checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex])
 
 
 def default_partitions(spark: SparkSession) -> int:
