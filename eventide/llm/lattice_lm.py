@@ -108,6 +108,18 @@ def piece_scores(counts: DataFrame, model: str, ends: int) -> tuple[dict[str, fl
     return scores, log(ends + SMOOTH) - everything
 
 
+def frequent(lexicon: DataFrame) -> DataFrame:
+    """At most HOT words, the most frequent ones: those above the lowest count that leaves no more."""
+    grade = F.floor(F.log2("n") * 8).cast("int")
+    left, least = HOT, None
+    for at, size in sorted(lexicon.groupBy(grade.alias("grade")).count().collect(), reverse=True):
+        left -= size
+        if left < 0:
+            break
+        least = at
+    return lexicon.where(grade >= least) if least is not None else lexicon.limit(0)
+
+
 def score_texts(docs: DataFrame, held_out: Column, model: str) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -133,7 +145,7 @@ def score_texts(docs: DataFrame, held_out: Column, model: str) -> DataFrame:
 
     lexicon = save(counts.select("word", "n", (F.col("c") > 0).cast("long").alias("known"),
                                  base(F.col("c")).alias("base"), lattice("word").alias("score")))
-    hot = lexicon.orderBy(F.desc("n"), "word").limit(HOT).toPandas()
+    hot = frequent(lexicon).toPandas()
     hot = {word.encode(): i for i, word in enumerate(hot["word"])}, hot[["known", "base", "score"]].to_numpy(np.float64)
     shared = docs.sparkSession.sparkContext.broadcast(hot)
     columns = ["doc", "held_out", "n_tokens", "known", "base", "score", "rare"]
