@@ -64,12 +64,20 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def hashed_sample(df: DataFrame, key: Column, total: int, rows: int) -> DataFrame:
+    """About ``rows`` of the ``total`` rows of ``df``, the same ones every time: those whose key hashes low."""
+    low = F.pmod(F.xxhash64(key), F.lit(2**40)) < int(2**40 * rows / max(total, 1))
+    return df if total <= rows else df.where(low)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int) -> DataFrame:
-    """(text, label): up to ``each`` labelled documents of either class, picked by a hash of their id.
+    """(text, label): about ``each`` labelled documents of either class, picked by a hash of their id.
 
     Labels other than 0 and 1, and labels without a document, are ignored.
     """
-    rows = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    picked = rows.where("label = 1").orderBy(order).limit(each).union(rows.where("label = 0").orderBy(order).limit(each))
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id").select("text", "label")
+    rows = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    size = dict(rows.groupBy("label").count().collect())
+    key = F.col("doc_id").cast("string")
+    picked = [hashed_sample(rows.where(F.col("label") == k), key, size.get(k, 0), each) for k in (0, 1)]
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "label"))

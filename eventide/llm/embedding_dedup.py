@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import looked_up, save
+from eventide.llm.common import hashed_sample, looked_up, save
 from eventide.llm.components import connected, local_components
 
-SAMPLE = 20_000  # vectors the rotation is fitted on, at most
+SAMPLE = 20_000  # vectors the rotation is fitted on, or all if fewer
 STRIP = 4096  # vectors in a strip beyond which it is cut into parts
 PAIRS = 65_536  # candidate pairs checked at once
 LINKS = "rep long, root long, linked long"
@@ -131,7 +131,7 @@ def links(classes: DataFrame, width: int, cosine: float, blocks: int) -> DataFra
     one strip or in two neighbours; who lies within a radius of the next strip
     visits it. A strip with too many members is cut into parts that meet two by two.
     """
-    sample = classes.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toPandas()["embedding"]
+    sample = hashed_sample(classes.select("embedding"), F.col("embedding"), classes.count(), SAMPLE).toPandas()["embedding"]
     fit = Blocks.fit(unit(sample, width), cosine, blocks)
     widest, step = [c[0] for c in fit.columns], 2 * np.sqrt(fit.budgets)
 

@@ -16,11 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import ASCII_LOWER, save
+from eventide.llm.common import ASCII_LOWER, hashed_sample, save
 from eventide.llm.components import connected, local_components
 
 LEAF = 4096  # fingerprints that one leaf task compares with each other
-SAMPLE = 100_000  # fingerprints the tree is fitted on, at most
+SAMPLE = 100_000  # fingerprints the tree is fitted on, or all if fewer
 PIECE = 65_536  # shingles turned into bits at once
 
 
@@ -127,8 +127,8 @@ def link_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
     local component, never all its pairs.
     """
     total = prints.count()
-    sample = prints.select("fp", F.xxhash64("fp").alias("h")).orderBy("h").limit(SAMPLE).toPandas()["fp"]
-    nodes = fit_tree(sample.to_numpy(np.int64).view(np.uint64), total, radius)
+    sample = hashed_sample(prints.select("fp"), F.col("fp"), total, SAMPLE).toPandas()["fp"].to_numpy(np.int64)
+    nodes = fit_tree(np.sort(sample.view(np.uint64)), total, radius)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
