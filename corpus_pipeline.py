@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.config import scratch_path
 from eventide.llm import decontamination, packing, secrets, simhash
 from eventide.llm.common import looked_up, save
-from eventide.llm.queries import HELD_OUT, TOXIC_FROM, table, tokenizer_dir
+from eventide.llm.queries import TOXIC_FROM, held_out, table, tokenizer_dir
 from eventide.llm.toxicity import toxicity_model
 
 
@@ -23,7 +23,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    score = toxicity_model(docs, table(spark, folder, "labels").where(~HELD_OUT))
+    score = toxicity_model(docs, table(spark, folder, "labels").where(~held_out()))
     return docs.where(score("text") < TOXIC_FROM)
 
 

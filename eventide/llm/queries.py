@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, embedding_dedup, html_text, lattice_lm, packing, secrets, simhash, token_counts
@@ -15,10 +15,14 @@ from eventide.llm.common import fold
 from eventide.llm.quality import quality_model
 from eventide.llm.toxicity import toxicity_model
 
-HELD_OUT = fold("doc_id", 5) == 0  # documents whose labels no model learns from
 QUALITY_FROM, TOXIC_FROM = 0.3, 0.5  # scores from which a document counts as good, as toxic
 
 
+def held_out() -> Column:
+    """Marks the documents whose labels no model learns from."""
+    return fold("doc_id", 5) == 0
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -31,16 +35,16 @@ def tokenizer_dir() -> str:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, predicted."""
     docs = table(spark, folder, "documents")
-    score = quality_model(docs, table(spark, folder, "labels").where(~HELD_OUT))
-    return docs.select("doc_id", HELD_OUT.alias("held_out"), score("text").alias("score")).withColumn(
+    score = quality_model(docs, table(spark, folder, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= QUALITY_FROM).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted."""
     docs = table(spark, folder, "documents")
-    score = toxicity_model(docs, table(spark, folder, "labels").where(~HELD_OUT))
-    return docs.select("doc_id", HELD_OUT.alias("held_out"), score("text").alias("score")).withColumn(
+    score = toxicity_model(docs, table(spark, folder, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
