@@ -19,10 +19,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.config import build_session
-from eventide.jobs import feeds, orders, patterns, sensors, traffic, udfs
+from eventide.jobs import feeds, orders, patterns, reports, sensors, traffic, udfs
+from eventide.operators import aggregates
+from eventide.operators.reports import hourly_levels
 from eventide.sinks import database, keyed, topic
 from eventide.sinks.tables import write_table
 from eventide.sources import read_table, stream_table
+from eventide.sources.tables import read_text
 from eventide.sources.feed import split_feed
 from eventide.streaming import jobs as sj
 from eventide.streaming.runner import run_available
@@ -31,8 +34,10 @@ BATCH = {
     **{n: getattr(traffic, n) for n in (
         "word_count", "word_count_running", "page_views", "unique_visitors", "unique_visitors_approx",
         "page_views_hourly", "unique_visitors_hourly", "unique_visitors_hourly_approx", "marketing_by_channel",
-        "marketing_by_behavior", "ad_clicks_by_province", "top3_ads_per_province")},
-    **{n: getattr(orders, n) for n in ("order_reconcile", "order_match_once", "order_unmatched", "connect_streams")},
+        "marketing_by_behavior", "ad_clicks_by_province", "top3_ads_per_province",
+        "marketing_by_channel_running", "ad_clicks_by_province_running", "hot_items")},
+    "daily_platform_report": reports.daily_platform_report,
+    **{n: getattr(orders, n) for n in ("order_reconcile", "order_match_once", "order_unmatched", "order_timeouts", "connect_streams")},
     **{n: getattr(sensors, n) for n in (
         "map_project", "filter_rows", "processing_time", "partition_by_key", "partition_random",
         "partition_rebalance", "partition_rescale", "running_max_by", "running_reduce", "running_sum",
@@ -40,8 +45,7 @@ BATCH = {
         "window_tumbling_event", "window_sliding", "window_session", "window_session_dynamic",
         "window_count_tumbling", "window_count_sliding", "window_sum_record", "window_reduce",
         "window_aggregate", "window_process", "window_apply", "watermark_monotonic", "watermark_bounded",
-        "watermark_audit", "allowed_lateness", "late_side_output", "timer_event", "timer_recurring",
-        "rising_alert", "rising_alert_global")},
+        "watermark_audit", "allowed_lateness", "timer_event", "timer_recurring")},
     **{n: getattr(patterns, n) for n in dir(patterns) if n.startswith("cep_")},
     **{n: getattr(udfs, n) for n in (
         "udf_scalar", "udtf_process", "udf_rich_lifecycle", "udaf_accumulator", "udf_window", "udf_keyed_process")},
@@ -49,6 +53,18 @@ BATCH = {
 }
 
 
+def _all_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sensor_readings")
+
+
+# Jobs whose result goes to the side output, with what passes on to the main one.
+DIVERTED = {
+    "late_side_output": (sensors.late_side_output, sensors.allowed_lateness),
+    "rising_alert": (sensors.rising_alert, _all_readings),
+    "rising_alert_global": (sensors.rising_alert_global, _all_readings),
+}
+
+
 def _factory(spec: str):
     module, name = spec.split(":")
     return getattr(importlib.import_module(module), name)
@@ -56,17 +72,25 @@ def _factory(spec: str):
 
 def run(spark: SparkSession, job: str, args: argparse.Namespace) -> None:
     side = args.side_output or args.output.rstrip("/") + "_side"
+    if job == "word_count" and args.text:
+        write_table(aggregates.word_count(read_text(spark, args.input)), args.output)
+        return
     if job in BATCH:
         write_table(BATCH[job](spark, args.input), args.output)
         return
+    if job in DIVERTED:
+        diverted, main = DIVERTED[job]
+        write_table(main(spark, args.input), args.output)
+        write_table(diverted(spark, args.input), side)
+        return
     if job == "high_level_side_output":
         main = sensors.high_level_side_output(spark, args.input)
         write_table(main, args.output)
         write_table(sensors.high_level_routes(main)["high_level"], side)
         return
-    if job == "sensor_feed_parse":
+    if job in ("sensor_feed_parse", "sensor_hourly_report"):
         good, bad = split_feed(read_table(spark, args.input, "sensor_feed_lines"))
-        write_table(good, args.output)
+        write_table(good if job == "sensor_feed_parse" else hourly_levels(good), args.output)
         write_table(bad, side)
         return
     readings = read_table(spark, args.input, "sensor_readings")
@@ -124,11 +148,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--input", required=True, help="folder holding the <table>.parquet logs")
     p.add_argument("--output", required=True)
     p.add_argument("--side-output")
+    p.add_argument("--text", action="store_true", help="word_count: the input folder holds text files")
     p.add_argument("--checkpoint")
     p.add_argument("--servers", help="topic bootstrap servers")
     p.add_argument("--jdbc-url")
     p.add_argument("--client", help="module:factory for key-value, index or per-task writers")
-    p.add_argument("--timeout", type=float, default=3600)
+    p.add_argument("--timeout", type=float, help="stop a stream after so many seconds (default: no limit)")
     p.add_argument("--master")
     args = p.parse_args(argv)
     spark = build_session(f"eventide-{args.job}", master=args.master)

@@ -59,5 +59,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex])
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path or glob on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [f.getPath().toString() for f in found if f.isDirectory()]
+
+
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -11,7 +11,7 @@ ARRIVAL_FACTOR = 100000
 
 def arrival_ms(seq: str = "seq") -> Column:
     """Arrival (processing) time in epoch milliseconds, encoded in the arrival stamp."""
-    return F.floor(F.col(seq) / F.lit(ARRIVAL_FACTOR)).cast("bigint")
+    return F.expr(f"`{seq}` div {ARRIVAL_FACTOR}")  # as doubles, large stamps would round
 
 
 def tumble_start(t: Column, size: int, offset: int = 0) -> Column:

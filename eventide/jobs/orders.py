@@ -78,3 +78,14 @@ def order_match_once(spark: SparkSession, folder: str) -> DataFrame:
 def connect_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and receipts carried through one stream, each side's fields kept."""
     return _connect(read_table(spark, folder, "order_log"), read_table(spark, folder, "receipt_log"))
+
+
+ORDER_TIMEOUTS_SQL = """
+SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts, min(ts) FILTER (event_type = 'pay' AND tx_id <> '') AS pay_ts
+FROM order_log GROUP BY order_id HAVING create_ts IS NOT NULL AND (pay_ts IS NULL OR pay_ts > create_ts + 900)
+"""
+
+
+def order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders not paid within 15 minutes of their creation."""
+    return reconcile.order_timeouts(read_table(spark, folder, "order_log"))

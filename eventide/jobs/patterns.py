@@ -158,3 +158,15 @@ def cep_select(spark: SparkSession, folder: str) -> DataFrame:
     m = P.loop_then_next(_readings(spark, folder), 2, 3)
     stages = F.create_map(F.lit("loop"), F.col("_loop_vc"), F.lit("next"), F.array("_next_vc"))
     return m.select("sensor_id", "seqs", stages.alias("stages"))
+
+
+CEP_ACROSS_SENSORS_SQL = _ON_TIME + """,
+nb AS (SELECT *, first_value(CASE WHEN sensor_id = 'sensor_2' THEN seq END IGNORE NULLS) OVER (
+         ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b FROM allr)
+SELECT [seq, b] AS seqs FROM nb WHERE sensor_id = 'sensor_1' AND b IS NOT NULL
+"""
+
+
+def cep_across_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor_1 reading with the next sensor_2 reading, all sensors merged into one series."""
+    return P.followed_by(_readings(spark, folder), "sensor_id = 'sensor_1'", "sensor_id = 'sensor_2'", keys=()).select("seqs")

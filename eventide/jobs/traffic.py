@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import aggregates as agg
+from eventide.operators import reports
 from eventide.sources import read_table
 
 # Words of a line: split at single spaces, trailing empty words dropped,
@@ -119,3 +120,32 @@ def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 def top3_ads_per_province(spark: SparkSession, folder: str) -> DataFrame:
     return agg.top_ads_per_province(read_table(spark, folder, "ad_click_log"), 3)
+
+
+MARKETING_BY_CHANNEL_RUNNING_SQL = """
+SELECT channel, behavior, ts, row_number() OVER (PARTITION BY channel, behavior ORDER BY ts) AS cnt FROM marketing_events
+"""
+AD_CLICKS_BY_PROVINCE_RUNNING_SQL = """
+SELECT province, ad_id, ts, row_number() OVER (PARTITION BY province, ad_id ORDER BY ts) AS cnt FROM ad_click_log
+"""
+HOT_ITEMS_SQL = """
+WITH v AS (SELECT (ts // 300 - k) * 300 AS w, item_id FROM user_behavior, range(12) r(k) WHERE behavior = 'pv' AND item_id IS NOT NULL),
+c AS (SELECT w, item_id, count(*) AS views FROM v GROUP BY ALL)
+SELECT w AS window_start, w + 3600 AS window_end, CAST(row_number() OVER (PARTITION BY w ORDER BY views DESC, item_id) AS INTEGER) AS rnk,
+       item_id, views FROM c QUALIFY rnk <= 3
+"""
+
+
+def marketing_by_channel_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Each marketing action with the number of its kind in its channel so far."""
+    return agg.running_count(read_table(spark, folder, "marketing_events"), "channel", "behavior")
+
+
+def ad_clicks_by_province_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ad click with the number of clicks of its ad in its province so far."""
+    return agg.running_count(read_table(spark, folder, "ad_click_log"), "province", "ad_id")
+
+
+def hot_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most viewed items of the past hour, every five minutes."""
+    return reports.hot_items(read_table(spark, folder, "user_behavior"))

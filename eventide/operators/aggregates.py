@@ -43,6 +43,15 @@ def word_count_running(lines: DataFrame, line_id: str = "line_id", value: str =
     return out.select(line_id, "pos", "word", F.col("cnt").cast("bigint"))
 
 
+def running_count(df: DataFrame, *keys: str, ts: str = "ts", partitions: int | None = None) -> DataFrame:
+    """Every row with its position ``cnt`` in its exact key combination, by time.
+
+    A busy key is numbered in chunks; rows with equal times come in any order.
+    """
+    scan = KeyedScan(df.select(*keys, ts), keys, [ts], partitions)
+    return scan.row_number(scan.data, "cnt").select(*keys, ts, F.col("cnt").cast("bigint"))
+
+
 def _running_total(per_second: DataFrame, value: str, name: str, partitions: int | None) -> DataFrame:
     """Cumulative sum of ``value`` over seconds, as one series scanned in parallel chunks."""
     scan = KeyedScan(per_second, [], ["ts"], partitions)

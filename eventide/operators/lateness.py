@@ -8,11 +8,11 @@ a parallel chunked scan (:func:`eventide.plans.global_prefix_max`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import tumble_start
-from eventide.plans import KeyedScan, global_prefix_max
+from eventide.plans import global_prefix_max
 
 
 def _check_delay(delay: int) -> None:
@@ -73,8 +73,7 @@ def allowed_lateness(df: DataFrame, size: int = 5000, delay: int = 2000, latenes
     late = w.where((end <= F.col("_wm")) & (F.col("_wm") < end + lateness))
     keys = ["sensor_id", "window_start"]
     base = on_time.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    scan = KeyedScan(late.select(*keys, "seq"), keys, ["seq"], partitions)
-    late_n = scan.row_number(scan.data, "_j")
+    late_n = late.select(*keys, F.row_number().over(Window.partitionBy(*keys).orderBy("seq")).alias("_j"))
     late_fire = late_n.join(base, keys, "left").select(
         *keys,
         (F.col("_j") + F.when(F.col("_c").isNotNull(), 1).otherwise(0)).cast("int").alias("firing"),

@@ -214,11 +214,14 @@ def pairs_within(df: DataFrame, first: Cond = HIGH, second: Cond = HIGH, within:
     return _matches(ex, F.array(F.col("_p.seq"), F.col("seq")))
 
 
-def followed_by(df: DataFrame, first: Cond = HIGH, then: Cond = LOW,
-                partitions: int | None = None) -> DataFrame:
-    """Each ``first`` row with the first later ``then`` row of its sensor (no time limit)."""
+def followed_by(df: DataFrame, first: Cond = HIGH, then: Cond = LOW, partitions: int | None = None,
+                keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """Each ``first`` row with the first later ``then`` row of its series (no time limit).
+
+    A series is a sensor, or with no ``keys`` all sensors merged in (ts, seq) order.
+    """
     rows = on_time_readings(df, partitions=partitions)
-    scan = _scan(rows.withColumn("_then", _c(then)).withColumn("_first", _c(first)), partitions)
+    scan = KeyedScan(rows.withColumn("_then", _c(then)).withColumn("_first", _c(first)), list(keys), ORDER, partitions)
     w = Window.partitionBy(*scan.part_cols).orderBy(*[F.col(c).desc() for c in ORDER]).rowsBetween(
         Window.unboundedPreceding, -1)
     local = scan.data.withColumn("_nb", F.last(F.when(F.col("_then"), F.col("seq")), ignorenulls=True).over(w))

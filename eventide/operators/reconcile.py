@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans import KeyedScan
-
 
 def payments(orders: DataFrame) -> DataFrame:
     """Pay events with a non-empty transaction id (the order side)."""
@@ -41,7 +39,15 @@ def order_unmatched(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return no_receipt.unionByName(no_order)
 
 
-def order_match_once(orders: DataFrame, receipts: DataFrame, partitions: int | None = None) -> DataFrame:
+def order_timeouts(orders: DataFrame, seconds: int = 900) -> DataFrame:
+    """Created orders not paid within ``seconds``: paid later, or never (``pay_ts`` null)."""
+    created = F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("create_ts")
+    paid = F.min(F.when((F.col("event_type") == "pay") & (F.col("tx_id") != ""), F.col("ts"))).alias("pay_ts")
+    return orders.groupBy("order_id").agg(created, paid).where(
+        F.col("create_ts").isNotNull() & (F.col("pay_ts").isNull() | (F.col("pay_ts") > F.col("create_ts") + seconds)))
+
+
+def order_match_once(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Replay matching with one waiting slot per transaction id.
 
     Per tx_id, in (ts, order side first, order_id) order, a row matches the
@@ -59,47 +65,13 @@ def order_match_once(orders: DataFrame, receipts: DataFrame, partitions: int | N
         F.lit(None).cast("bigint").alias("order_ts"), F.col("ts").alias("receipt_ts"), F.col("ts").alias("t"),
     )
     both = o.unionByName(r)
-    # Exact repeats are separate rows; a tiebreak number keeps the order total.
-    both = both.withColumn("_dup", F.monotonically_increasing_id())
-    order_cols = ["t", "side", "order_id", "_dup"]
-    scan = KeyedScan(both, ["tx_id"], order_cols, partitions)
-    w = scan.window()
-    local = scan.data.withColumn("_prev_side", F.lag("side").over(w)).withColumn(
-        "_prev_order", F.lag("order_id").over(w)
-    ).withColumn("_prev_order_ts", F.lag("order_ts").over(w)).withColumn(
-        "_prev_receipt_ts", F.lag("receipt_ts").over(w)
-    ).withColumn("_local_rn", F.row_number().over(w))
-    last = F.struct(*order_cols, "order_ts", "receipt_ts")
-    local = scan.carry(
-        local,
-        {"_last": F.max(last), "_before": F.count(F.lit(1))},
-        {"_last": F.last, "_before": F.sum},
-        source=scan.data,
-    ).withColumn("_last", F.when(F.col("_local_rn") == 1, F.col("_last")))
-    prev_side = F.coalesce("_prev_side", F.col("_last.side"))
-    k = F.coalesce("_before", F.lit(0)) + F.col("_local_rn")
-    starts = local.withColumn("_k", k).withColumn(
-        "_start", F.when(prev_side.isNull() | (prev_side == F.col("side")), F.col("_k"))
-    )
-    # Run start = latest restart at or before the row, carried across chunks.
-    runs = scan.carry(starts, {"_cstart": F.max("_start")}, {"_cstart": F.max})
-    run_start = F.greatest(
-        F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("_cstart")
-    )
-    runs = runs.withColumn("_run_pos", F.col("_k") - run_start + 1)
-    runs = runs.withColumn("_is_match", (F.col("_run_pos") % 2 == 0).cast("int"))
-    # Matches are numbered in processing order: a running count carried across chunks.
-    runs = runs.withColumn("_lm", F.sum("_is_match").over(scan.running()))
-    numbered = scan.carry(runs, {"_cm": F.sum("_is_match")}, {"_cm": F.sum}).withColumn(
-        "match_no", F.coalesce("_cm", F.lit(0)) + F.col("_lm"))
-    matched = numbered.where(F.col("_is_match") == 1)
-    prev_order = F.coalesce("_prev_order", F.col("_last.order_id"))
-    prev_order_ts = F.coalesce("_prev_order_ts", F.col("_last.order_ts"))
-    prev_receipt_ts = F.coalesce("_prev_receipt_ts", F.col("_last.receipt_ts"))
-    numbered = matched.select(
-        "tx_id", "match_no",
-        F.when(F.col("side") == 0, F.col("order_id")).otherwise(prev_order).alias("order_id"),
-        F.when(F.col("side") == 0, F.col("order_ts")).otherwise(prev_order_ts).alias("order_ts"),
-        F.when(F.col("side") == 1, F.col("receipt_ts")).otherwise(prev_receipt_ts).alias("receipt_ts"),
-    )
-    return numbered.select("tx_id", F.col("match_no").cast("int"), "order_id", "order_ts", "receipt_ts")
+    # A transaction has a handful of rows, so one shuffle by its id and plain windows are enough.
+    w = Window.partitionBy("tx_id").orderBy("t", "side", "order_id")
+    rows = (both.withColumn("_k", F.row_number().over(w))
+            .withColumn("_prev", F.lag(F.struct("side", "order_id", "order_ts", "receipt_ts")).over(w))
+            .withColumn("_start", F.when(F.coalesce(F.col("_prev.side") == F.col("side"), F.lit(True)), F.col("_k")))
+            .withColumn("_run", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    matched = rows.where((F.col("_k") - F.col("_run")) % 2 == 1)
+    pick = lambda c: F.coalesce(c, F.col(f"_prev.{c}")).alias(c)
+    return matched.select("tx_id", F.row_number().over(Window.partitionBy("tx_id").orderBy("_k")).alias("match_no"),
+                          pick("order_id"), pick("order_ts"), pick("receipt_ts"))

@@ -10,6 +10,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -177,6 +178,11 @@ def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator, result_typ
 
 # -- windows and keyed processes ---------------------------------------------
 
+def _plain(key: Any) -> tuple:
+    """A group's key as a tuple, with None for nulls."""
+    return tuple(None if pd.isna(v) else v for v in (key if isinstance(key, (tuple, pd.Series)) else (key,)))
+
+
 def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
                schema: str) -> DataFrame:
     """Run ``fn(key, rows)`` over each window group (``keys`` include the window start).
@@ -193,13 +199,13 @@ def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame
             if b.empty:
                 continue
             last = tuple(b.iloc[-1][keys])
-            is_last = (b[keys] == pd.Series(last, index=keys)).all(axis=1)
+            is_last = np.logical_and.reduce([b[k].isna() if pd.isna(v) else b[k] == v for k, v in zip(keys, last)])
             carry, done = b[is_last], b[~is_last]
-            out = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in done.groupby(keys, sort=False)]
+            out = [fn(_plain(k), g) for k, g in done.groupby(keys, sort=False, dropna=False)]
             if out:
                 yield pd.concat(out, ignore_index=True)
         if carry is not None and not carry.empty:
-            yield fn(tuple(carry.iloc[0][keys]), carry)
+            yield fn(_plain(carry.iloc[0][keys]), carry)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys)
     return ordered.mapInPandas(run, schema)
@@ -250,14 +256,14 @@ def keyed_process(df: DataFrame, key: str, order: str, proc: KeyedProcess, schem
 
 class TimerAfterEach:
     """Example keyed process: a per-key counter (state) and an event-time timer ``delay``
-    ms after each reading. A timer fires when a later reading's time passes it; the
+    ms after each reading. Equal timers are one, even if armed again after firing. A timer fires when a later reading's time passes it; the
     timers still pending at end of input fire then. One output row per firing."""
 
     def __init__(self, delay: int = 5000) -> None:
         self.delay = delay
 
     def init(self, key):
-        return {"count": 0, "pending": []}
+        return {"count": 0, "pending": set(), "armed": set()}
 
     def process(self, key, state, rows):
         fired_ts, fired_at, counts = [], [], []
@@ -265,14 +271,15 @@ class TimerAfterEach:
             ts = int(ts)
             state["count"] += 1
             due = sorted(t for t in state["pending"] if t <= ts)
-            state["pending"] = [t for t in state["pending"] if t > ts] + [ts + self.delay]
+            state["pending"] = {t for t in state["pending"] if t > ts} | ({ts + self.delay} - state["armed"])
+            state["armed"].add(ts + self.delay)
             fired_ts += due
             fired_at += [ts] * len(due)
             counts += [state["count"]] * len(due)
         return self._rows(key, fired_ts, fired_at, counts), state
 
     def finish(self, key, state):
-        due = sorted(set(state["pending"]))
+        due = sorted(state["pending"])
         return self._rows(key, due, [None] * len(due), [state["count"]] * len(due))
 
     @staticmethod

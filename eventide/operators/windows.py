@@ -177,9 +177,8 @@ def window_process(df: DataFrame, size: int = 5000, key: str = "sensor_id", part
     return out.select("seq", key, "window_start", F.col("counter").cast("bigint"))
 
 
-def window_apply(df: DataFrame, size: int = 5000, key: str = "sensor_id", partitions: int | None = None) -> DataFrame:
+def window_apply(df: DataFrame, size: int = 5000, key: str = "sensor_id") -> DataFrame:
     """Numbers 1..n of the readings inside each (key, window), in arrival order."""
     t = tumbling(with_arrival(levels(df)), F.col("a"), size).select(key, "seq", "window_start")
-    scan = KeyedScan(t, [key, "window_start"], ["seq"], partitions)
-    out = scan.row_number(scan.data, "n_in_window")
-    return out.select("seq", key, "window_start", F.col("n_in_window").cast("bigint"))
+    n = F.row_number().over(Window.partitionBy(key, "window_start").orderBy("seq"))
+    return t.select("seq", key, "window_start", n.cast("bigint").alias("n_in_window"))

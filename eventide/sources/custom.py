@@ -1,8 +1,8 @@
 """A user-defined, partitioned source of sensor readings (Python Data Source API).
 
 Partitions are the row groups of the parquet files under a path, read by the
-executors with pyarrow; the driver only lists files and footers. The stream
-reader offers the same fragments as an ordered, replayable offset range;
+executors with pyarrow; the driver only lists files and footers. A stream's
+offset names the files read so far, so a file is read once wherever its name sorts;
 stopping the query cancels it - no new fragments are planned and Spark kills
 the running tasks - and a restart resumes from the checkpointed offset.
 """
@@ -29,20 +29,20 @@ class Fragment(InputPartition):
     row_group: int
 
 
-def _fragments(path: str) -> list[Fragment]:
-    import pyarrow.parquet as pq
-
+def _files(path: str) -> list[str]:
     files = []
     if os.path.isdir(path):
         for root, _, names in os.walk(path):
             files += [os.path.join(root, n) for n in sorted(names) if n.endswith(".parquet")]
     else:
         files = [path]
-    out = []
-    for f in sorted(files):
-        for rg in range(pq.ParquetFile(f).metadata.num_row_groups):
-            out.append(Fragment(f, rg))
-    return out
+    return sorted(files)
+
+
+def _row_groups(path: str) -> list[Fragment]:
+    import pyarrow.parquet as pq
+
+    return [Fragment(path, group) for group in range(pq.ParquetFile(path).metadata.num_row_groups)]
 
 
 def _read_fragment(frag: Fragment):
@@ -57,7 +57,7 @@ class _Reader(DataSourceReader):
         self.path = path
 
     def partitions(self):
-        return _fragments(self.path)
+        return [f for path in _files(self.path) for f in _row_groups(path)]
 
     def read(self, partition):
         yield from _read_fragment(partition)
@@ -69,14 +69,14 @@ class _StreamReader(DataSourceStreamReader):
         self.stopped = False
 
     def initialOffset(self):
-        return {"fragment": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        return {"fragment": len(_fragments(self.path))}
+        return {"files": _files(self.path)}
 
     def partitions(self, start, end):
-        frags = _fragments(self.path)
-        return frags[start["fragment"]:end["fragment"]]
+        read = set(start["files"])
+        return [f for path in end["files"] if path not in read for f in _row_groups(path)]
 
     def read(self, partition):
         yield from _read_fragment(partition)

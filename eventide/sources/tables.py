@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.config import folders
 from eventide.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +29,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    if folders(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

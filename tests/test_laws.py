@@ -62,12 +62,12 @@ def test_select_projects_next_matches(spark, folder):
     assert all(all(v >= 50 for v in r.stages["loop"]) and 48 <= r.stages["next"][0] <= 52 for r in sel)
 
 
-def test_keyed_process_fires_every_timer_in_order(spark, folder):
+def test_keyed_process_fires_equal_timers_once_in_order(spark, folder):
     out = udfs.udf_keyed_process(spark, folder)
     src = spark.read.parquet(os.path.join(folder, "sensor_readings.parquet")).where("vc IS NOT NULL")
-    # Every reading arms a timer at ts + 5 s and each fires exactly once (end of input fires the rest).
+    # Every reading arms a timer at ts + 5 s, equal ones are one, and each fires exactly once (end of input fires the rest).
     got = sorted((r.sensor_id, r.timer_ts) for r in out.collect())
-    exp = sorted((r.sensor_id, r.ts + 5000) for r in src.collect())
+    exp = sorted({(r.sensor_id, r.ts + 5000) for r in src.collect()})
     assert got == exp
     # Timers fired by a reading fire at or after their time; the counter reaches each sensor's row count.
     assert out.where("fired_at IS NOT NULL AND fired_at < timer_ts").count() == 0

@@ -10,7 +10,7 @@ def frames(spark, orders, receipts):
 def test_match_once_example(spark):
     o, r = frames(spark, [(1, "pay", "t", 1), (2, "pay", "t", 2), (3, "pay", "t", 5)],
                   [("t", "bank_card", 3), ("t", "bank_card", 4)])
-    got = sorted((m.match_no, m.order_id, m.receipt_ts) for m in reconcile.order_match_once(o, r, 2).collect())
+    got = sorted((m.match_no, m.order_id, m.receipt_ts) for m in reconcile.order_match_once(o, r).collect())
     assert got == [(1, 2, 3), (2, 3, 4)]
 
 

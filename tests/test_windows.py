@@ -49,5 +49,5 @@ def test_count_windows(spark):
 def test_window_process_and_apply(spark):
     df = arrivals(spark, [(0, 1), (1000, 1), (6000, 1), (7000, 1)])
     assert rows_of(W.window_process(df, partitions=2), "counter") == [(1,), (2,), (3,), (4,)]
-    assert rows_of(W.window_apply(df, partitions=2), "window_start", "n_in_window") == [
+    assert rows_of(W.window_apply(df), "window_start", "n_in_window") == [
         (0, 1), (0, 2), (5000, 1), (5000, 2)]
