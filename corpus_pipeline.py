@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import scratch_path
+from eventide.config import remove_scratch, scratch_path
 from eventide.llm import decontamination, packing, secrets, simhash
 from eventide.llm.common import looked_up, save
 from eventide.llm.queries import TOXIC_FROM, held_out, table, tokenizer_dir
@@ -67,4 +67,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{root}/{number}")
         docs = spark.read.parquet(f"{root}/{number}")
+        if number:
+            remove_scratch(spark, within=f"{root}/{number - 1}")
     return docs
