@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.config import build_session
+from eventide.config import build_session, remove_scratch
 from eventide.jobs import feeds, orders, patterns, reports, sensors, traffic, udfs
 from eventide.operators import aggregates
 from eventide.operators.reports import hourly_levels
@@ -157,7 +157,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--master")
     args = p.parse_args(argv)
     spark = build_session(f"eventide-{args.job}", master=args.master)
-    run(spark, args.job, args)
+    try:
+        run(spark, args.job, args)
+    finally:
+        remove_scratch(spark)
 
 
 if __name__ == "__main__":

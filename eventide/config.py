@@ -21,6 +21,7 @@ def build_session(app: str = "eventide", master: str | None = None, **conf: str)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -30,6 +31,9 @@ def build_session(app: str = "eventide", master: str | None = None, **conf: str)
 
 # Temporary roots made for local-mode sessions, by application id.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Folders that scratch_path has named in this process, by application id.
+_MADE: dict[str, list[str]] = {}
+CHUNK_TABLE = "eventide_chunks_"  # tables of ordered scans: this and the name of their folder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,7 +60,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return "/".join([checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex])
+    path = "/".join([checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex])
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, within: str | None = None) -> None:
+    """Remove the intermediate tables and folders that this process made for the session.
+
+    Call it once results are written: DataFrames that still read them fail afterwards.
+    ``within`` removes one part of such a folder only; any other path is refused.
+    """
+    made = _MADE.get(spark.sparkContext.applicationId, [])
+    if within is not None and not any(within.startswith(path + "/") for path in made):
+        raise ValueError(f"not made by this process: {within}")
+    for path in [within] if within else list(made):
+        if within is None:
+            spark.sql(f"DROP TABLE IF EXISTS {CHUNK_TABLE}{path.rsplit('/', 1)[1]}")
+            made.remove(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -28,13 +28,12 @@ With no keys the same plan gives a global scan (one series over all rows).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.config import default_partitions, scratch_path
+from eventide.config import CHUNK_TABLE, default_partitions, scratch_path
 
 CHUNK = "_chunk"
 BUCKET = "_bucket"
@@ -92,7 +91,7 @@ class KeyedScan:
 
     def _store(self, df: DataFrame) -> DataFrame:
         path = scratch_path(self.spark, "ordered_chunks")
-        name = "eventide_chunks_" + os.path.basename(path)
+        name = CHUNK_TABLE + path.rsplit("/", 1)[1]
         df.write.bucketBy(self.partitions, BUCKET).option("path", path).saveAsTable(name)
         return self.spark.table(name)
 

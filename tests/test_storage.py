@@ -5,7 +5,7 @@ import os
 import pytest
 
 from eventide import cli
-from eventide.config import build_session
+from eventide.config import build_session, folders, remove_scratch, scratch_path
 from eventide.functions import arrival_ms
 from eventide.operators import udfs
 from eventide.sources import custom, stream_table
@@ -98,3 +98,12 @@ def test_feed_jobs_quarantine_invalid_lines(spark, run, data_dir):
     report, again = run("sensor_hourly_report", folder)
     assert quarantine.count() == again.count() == bad > 0
     assert report.groupBy().sum("readings").first()[0] == good.count()
+
+
+def test_nothing_is_left_after_a_job(spark, run, data_dir):
+    root = scratch_path(spark, "ordered_chunks").rsplit("/", 1)[0]
+    before = set(folders(spark, f"{root}/*"))
+    assert run("running_sum", os.path.join(data_dir, "sf0.001"))[0].count() > 0
+    assert set(folders(spark, f"{root}/*")) <= before and not [t for t in spark.catalog.listTables() if t.name.startswith("eventide_chunks_")]
+    with pytest.raises(ValueError):
+        remove_scratch(spark, within=data_dir)
