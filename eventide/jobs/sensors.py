@@ -247,11 +247,6 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
     return tf.union_readings(_readings(spark, folder), feed)
 
 
-def readings_to_topic_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON message values published for every reading."""
-    return _readings(spark, folder).select(reading_json().alias("value"))
-
-
 def window_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_tumbling(_readings(spark, folder))
 
