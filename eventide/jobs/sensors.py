@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import reading_json
 from eventide.jobs.feeds import SENSOR_FEED_PARSE_SQL
 from eventide.operators import alerts, lateness, running, timers, windows
 from eventide.operators import partitioning as parts
