@@ -5,7 +5,8 @@ Batch jobs read the logs under ``--input`` and replace the table at
 ``--side-output`` (default: the output path with a ``_side`` suffix).
 Stream jobs (``*_stream``) process what has landed under ``--input`` and
 keep their progress in ``--checkpoint``; rerun with the same locations they
-resume where they stopped. Connector jobs take their target through
+resume where they stopped. Streams that update one row per key replace ``--output``
+with the current rows and keep their history beside the checkpoint. Connector jobs take their target through
 ``--servers`` (topic), ``--jdbc-url`` (database) or ``--client``
 (``module:factory`` returning a key-value or index client).
 """
@@ -27,8 +28,10 @@ from eventide.sinks.tables import write_table
 from eventide.sources import read_table, stream_table
 from eventide.sources.tables import read_text
 from eventide.sources.feed import split_feed
-from eventide.streaming import jobs as sj
+from eventide.sources.topic import read_topic
+from eventide.streaming import jobs as sj, keyed as kj
 from eventide.streaming.runner import run_available
+from eventide.streaming.sinks import UpsertTable
 
 BATCH = {
     **{n: getattr(traffic, n) for n in (
@@ -118,24 +121,32 @@ def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: st
     def s(name: str) -> DataFrame:
         return stream_table(spark, args.input, name)
 
+    upserts = {
+        "word_count_stream": (["word"], lambda: sj.word_counts(s("word_lines"))),
+        "ad_clicks_by_province_stream": (
+            ["province", "ad_id"], lambda: sj.group_counts(s("ad_click_log"), "province", "ad_id")),
+        "marketing_by_channel_stream": (
+            ["channel", "behavior"], lambda: sj.group_counts(s("marketing_events"), "channel", "behavior")),
+        "unique_visitors_stream": ([], lambda: sj.distinct_page_viewers(s("user_behavior"))),
+        "latest_reading_upsert_stream": (["sensor_id"], lambda: sj.latest_per_sensor(s("sensor_readings"))),
+    }
+    if job in upserts:
+        keys, rows = upserts[job]
+        log = ck.rstrip("/") + "_upserts"
+        run_available(sj.upsert_counts(rows(), log, ck, keys), args.timeout)
+        write_table(UpsertTable(log, keys).read(spark), args.output)
+        return
     starts = {
-        "word_count_stream": lambda: sj.upsert_counts(sj.word_counts(s("word_lines")), args.output, ck),
-        "ad_clicks_by_province_stream": lambda: sj.upsert_counts(
-            sj.group_counts(s("ad_click_log"), "province", "ad_id"), args.output, ck),
-        "marketing_by_channel_stream": lambda: sj.upsert_counts(
-            sj.group_counts(s("marketing_events"), "channel", "behavior"), args.output, ck),
-        "unique_visitors_stream": lambda: sj.upsert_counts(sj.distinct_page_viewers(s("user_behavior")), args.output, ck),
-        "latest_reading_upsert_stream": lambda: sj.upsert_counts(
-            sj.latest_per_sensor(s("sensor_readings")), args.output, ck),
         "order_reconcile_stream": lambda: sj.reconcile_stream(s("order_log"), s("receipt_log"), args.output, ck),
-        "dedup_first_stream": lambda: sj.first_per_group(s("sensor_readings"), args.output, ck),
+        "dedup_first_stream": lambda: kj.first_per_group(s("sensor_readings"), args.output, ck),
+        "jump_alert_stream": lambda: kj.jump_alerts(s("sensor_readings"), args.output, ck),
+        "running_stats_stream": lambda: kj.running_stats(s("sensor_readings"), args.output, ck),
         "rising_alert_stream": lambda: sj.rising_alerts(s("sensor_readings"), args.output, ck),
         "sensor_window_counts_stream": lambda: sj.window_counts(s("sensor_readings"), args.output, ck),
         "cep_followed_by_stream": lambda: sj.followed_by_stream(s("sensor_readings"), args.output, ck),
         "sensor_feed_ingest_stream": lambda: sj.ingest_feed(s("sensor_feed_lines"), args.output, side, ck),
         "sensor_topic_ingest": lambda: sj.ingest_messages(
-            __import__("eventide.sources.topic", fromlist=["read_topic"]).read_topic(spark, args.servers, "sensor"),
-            args.output, side, ck),
+            read_topic(spark, args.servers, "sensor"), args.output, side, ck),
     }
     if job not in starts:
         raise SystemExit(f"unknown job {job}")

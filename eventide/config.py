@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +36,8 @@ def build_session(app: str = "eventide", master: str | None = None, **conf: str)
 _LOCAL_ROOTS: dict[str, str] = {}
 # Folders that scratch_path has named in this process, by application id.
 _MADE: dict[str, list[str]] = {}
+# Folders named inside the current thread's scratch_scope, if it is in one.
+_SCOPE = threading.local()
 CHUNK_TABLE = "eventide_chunks_"  # tables of ordered scans: this and the name of their folder
 
 
@@ -62,9 +67,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = "/".join([checkpoint_root(spark).rstrip("/"), name, uuid.uuid4().hex])
     _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
+    if getattr(_SCOPE, "paths", None) is not None:
+        _SCOPE.paths.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes inside the block when it ends.
+
+    A long stream wraps each micro-batch in it, so nothing piles up between restarts.
+    """
+    outer, _SCOPE.paths = getattr(_SCOPE, "paths", None), []
+    try:
+        yield
+    finally:
+        inner, _SCOPE.paths = _SCOPE.paths, outer
+        for path in inner:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Drop a folder that scratch_path named, and the table stored in it."""
+    spark.sql(f"DROP TABLE IF EXISTS {CHUNK_TABLE}{path.rsplit('/', 1)[1]}")
+    _MADE[spark.sparkContext.applicationId].remove(path)
+    _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def remove_scratch(spark: SparkSession, within: str | None = None) -> None:
     """Remove the intermediate tables and folders that this process made for the session.
 
@@ -74,12 +108,11 @@ def remove_scratch(spark: SparkSession, within: str | None = None) -> None:
     made = _MADE.get(spark.sparkContext.applicationId, [])
     if within is not None and not any(within.startswith(path + "/") for path in made):
         raise ValueError(f"not made by this process: {within}")
-    for path in [within] if within else list(made):
-        if within is None:
-            spark.sql(f"DROP TABLE IF EXISTS {CHUNK_TABLE}{path.rsplit('/', 1)[1]}")
-            made.remove(path)
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    if within is not None:
+        _delete(spark, within)
+        return
+    for path in list(made):
+        _remove(spark, path)
 
 
 def folders(spark: SparkSession, pattern: str) -> list[str]:

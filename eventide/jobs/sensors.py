@@ -40,6 +40,11 @@ SELECT seq, sensor_id,
        list_slice(list_sort(list(vc) OVER (PARTITION BY sensor_id ORDER BY seq), 'DESC'), 1, 3) AS top3
 FROM {_LEVELS}
 """
+RUNNING_STATS_SQL = f"""
+SELECT seq, sensor_id, CAST(sum(vc) OVER w AS BIGINT) AS vc_sum, avg(CAST(vc AS DOUBLE)) OVER w AS vc_avg,
+       list_slice(list_sort(list(vc) OVER w, 'DESC'), 1, 3) AS top3
+FROM {_LEVELS} WINDOW w AS (PARTITION BY sensor_id ORDER BY seq)
+"""
 DEDUP_FIRST_SQL = """
 SELECT sensor_id, arg_min(ts, seq) AS ts, vc, min(seq) AS seq FROM sensor_readings GROUP BY sensor_id, vc
 """

@@ -14,10 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.config import scratch_path
-from eventide.sources import stream_table
-from eventide.streaming import jobs as sj
+from eventide.sources import read_table, stream_table
+from eventide.streaming import jobs as sj, keyed
+from eventide.streaming.replay import replay
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import BatchTable
+from eventide.streaming.sinks import BatchTable, UpsertTable
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -29,36 +30,36 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept in streaming state and upserted per word."""
     out, ck = _paths(spark, "word_count_stream")
     lines = stream_table(spark, folder, "word_lines")
-    run_available(sj.upsert_counts(sj.word_counts(lines), out, ck))
-    return BatchTable(out).read_latest(spark, ["word"], "word string, cnt bigint")
+    run_available(sj.upsert_counts(sj.word_counts(lines), out, ck, ["word"]))
+    return UpsertTable(out, ["word"]).read(spark, "word string, cnt bigint")
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "ad_clicks_by_province_stream")
     clicks = stream_table(spark, folder, "ad_click_log")
-    run_available(sj.upsert_counts(sj.group_counts(clicks, "province", "ad_id"), out, ck))
-    return BatchTable(out).read_latest(spark, ["province", "ad_id"], "province string, ad_id bigint, cnt bigint")
+    run_available(sj.upsert_counts(sj.group_counts(clicks, "province", "ad_id"), out, ck, ["province", "ad_id"]))
+    return UpsertTable(out, ["province", "ad_id"]).read(spark, "province string, ad_id bigint, cnt bigint")
 
 
 def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "marketing_by_channel_stream")
     events = stream_table(spark, folder, "marketing_events")
-    run_available(sj.upsert_counts(sj.group_counts(events, "channel", "behavior"), out, ck))
-    return BatchTable(out).read_latest(spark, ["channel", "behavior"], "channel string, behavior string, cnt bigint")
+    run_available(sj.upsert_counts(sj.group_counts(events, "channel", "behavior"), out, ck, ["channel", "behavior"]))
+    return UpsertTable(out, ["channel", "behavior"]).read(spark, "channel string, behavior string, cnt bigint")
 
 
 def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "unique_visitors_stream")
     behaviour = stream_table(spark, folder, "user_behavior")
-    run_available(sj.upsert_counts(sj.distinct_page_viewers(behaviour), out, ck))
-    return BatchTable(out).read_latest(spark, [], "uv bigint")
+    run_available(sj.upsert_counts(sj.distinct_page_viewers(behaviour), out, ck, []))
+    return UpsertTable(out, []).read(spark, "uv bigint")
 
 
 def latest_reading_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "latest_reading_upsert_stream")
     readings = stream_table(spark, folder, "sensor_readings")
-    run_available(sj.upsert_counts(sj.latest_per_sensor(readings), out, ck))
-    return BatchTable(out).read_latest(spark, ["sensor_id"], "sensor_id string, ts bigint, vc int, seq bigint")
+    run_available(sj.upsert_counts(sj.latest_per_sensor(readings), out, ck, ["sensor_id"]))
+    return UpsertTable(out, ["sensor_id"]).read(spark, "sensor_id string, ts bigint, vc int, seq bigint")
 
 
 def order_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +70,31 @@ def order_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("order_id", "tx_id").distinct()
 
 
+def _replayed(spark: SparkSession, folder: str, name: str, job, schema: str) -> DataFrame:
+    """Results of a per-key stream over the readings, fed in arrival order."""
+    root = scratch_path(spark, name)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    replay(read_table(spark, folder, "sensor_readings"), os.path.join(root, "landing"),
+           lambda readings: job(readings, out, ck))
+    return BatchTable(out).read_all(spark, schema)
+
+
 def dedup_first_stream(spark: SparkSession, folder: str) -> DataFrame:
-    out, ck = _paths(spark, "dedup_first_stream")
-    readings = stream_table(spark, folder, "sensor_readings")
-    run_available(sj.first_per_group(readings, out, ck))
-    return spark.read.parquet(out).select("sensor_id", "ts", "vc", "seq")
+    """The first reading of each sensor and level, emitted when it arrives."""
+    return _replayed(spark, folder, "dedup_first_stream", keyed.first_per_group,
+                     "sensor_id string, ts bigint, vc int, seq bigint")
+
+
+def jump_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Level jumps of more than 10, against the last level kept per sensor."""
+    return _replayed(spark, folder, "jump_alert_stream", keyed.jump_alerts,
+                     "seq bigint, sensor_id string, vc int, prev_vc int")
+
+
+def running_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Level sum, mean and three highest levels of the sensor after every reading."""
+    return _replayed(spark, folder, "running_stats_stream", keyed.running_stats,
+                     "seq bigint, sensor_id string, vc_sum bigint, vc_avg double, top3 array<int>")
 
 
 def sensor_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

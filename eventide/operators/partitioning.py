@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.plans.ordered import bucket_keys
+
 PARTITION = "partition_no"
 
 
@@ -33,10 +35,15 @@ def partition_rebalance(df: DataFrame, n: int = 4) -> DataFrame:
 def partition_rescale(df: DataFrame, start: int = 2, target: int = 4) -> DataFrame:
     """Held in ``start`` partitions, then rescaled to ``target``.
 
-    Growing needs an exchange (round robin); shrinking merges neighbouring
-    partitions without one (``coalesce``).
+    Growing fans each partition out over its own share of the new ones, chosen by a
+    hash of the row, so a retried task places rows the same way. Shrinking merges
+    partitions without an exchange (``coalesce``).
     """
     held = df.repartition(start)
-    if target > start:
-        return _tag(held.repartition(target))
-    return _tag(held.coalesce(target))
+    if target <= start:
+        return _tag(held.coalesce(target))
+    share = F.pmod(F.xxhash64(*df.columns), F.ceil((F.lit(target) - F.col("_from")) / start))
+    key = F.element_at(F.array(*[F.lit(x) for x in bucket_keys(df.sparkSession, target)]),
+                       (F.col("_from") + start * share + 1).cast("int"))
+    return _tag(held.withColumn("_from", F.spark_partition_id()).withColumn("_to", key).repartition(
+        target, "_to").drop("_from", "_to"))

@@ -73,23 +73,32 @@ def running_reduce(df: DataFrame, key: str = "sensor_id", order: str = "seq", va
     )
 
 
+def previous_value(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
+                   partitions: int | None = None) -> DataFrame:
+    """``prev_vc``: the key's value before each row, null for its first."""
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
+    local = scan.data.withColumn("_lag", F.lag(value).over(scan.window()))
+    out = scan.carry(local, {"_clast": F.max_by(value, order)}, {"_clast": F.last}, frame=(-1, -1))
+    return out.select(order, key, value, F.coalesce("_lag", "_clast").cast("int").alias("prev_vc"))
+
+
+def jumps(rows: DataFrame, threshold: int = 10, value: str = "vc") -> DataFrame:
+    """Rows that differ from ``prev_vc`` by more than ``threshold``; a missing one counts as 0."""
+    res = rows.withColumn("prev_vc", F.coalesce("prev_vc", F.lit(0)))
+    return res.where(F.abs(F.col(value).cast("bigint") - F.col("prev_vc")) > threshold)
+
+
 def jump_alert(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "vc",
                threshold: int = 10, partitions: int | None = None) -> DataFrame:
     """Rows whose value differs from the key's previous value by more than ``threshold``.
 
     The first value of a key is compared with 0.
     """
-    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
-    local = scan.data.withColumn("_lag", F.lag(value).over(scan.window()))
-    out = scan.carry(local, {"_clast": F.max_by(value, order)}, {"_clast": F.last}, frame=(-1, -1))
-    prev = F.coalesce("_lag", "_clast", F.lit(0)).cast("int")
-    res = out.select(order, key, F.col(value), prev.alias("prev_vc"))
-    return res.where(F.abs(F.col(value).cast("bigint") - F.col("prev_vc")) > threshold)
+    return jumps(previous_value(df, key, order, value, partitions), threshold, value)
 
 
-def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
-                  value: str = "vc", partitions: int | None = None) -> DataFrame:
-    """After each row, the key's ``k`` highest values so far, descending, ties kept.
+def _with_top_k(scan: KeyedScan, cur: DataFrame, k: int, value: str) -> DataFrame:
+    """Add ``top{k}`` to ``cur``, the scan's rows.
 
     Inserting v into a sorted top list gives ``t1' = max(t1, v)`` and
     ``t_m' = max(t_m, min(v, t_{m-1}))``; unrolled, every level is a running
@@ -98,18 +107,17 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
     back, all in the JVM. A chunk starts from the top k of the key's earlier
     chunks (a bounded carry).
     """
-    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
-    data = scan.data
+    key = scan.keys[0]
     # Top k of each (key, chunk): a per-group limit, planned as WindowGroupLimit.
     rank = F.row_number().over(Window.partitionBy(*scan.part_cols).orderBy(F.col(value).desc()))
-    tops = data.withColumn("_r", rank).where(F.col("_r") <= k)
+    tops = scan.data.withColumn("_r", rank).where(F.col("_r") <= k)
     summ = scan.spanning(tops.groupBy(*scan.part_cols).agg(F.collect_list(value).alias("_top")))
     w = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summ.select(
         *scan.part_cols,
         F.slice(F.sort_array(F.flatten(F.collect_list("_top").over(w)), asc=False), 1, k).alias("_carry"),
     ).where(F.size("_carry") > 0)
-    cur = data.join(F.broadcast(carried), on=scan.part_cols, how="left")
+    cur = cur.join(F.broadcast(carried), on=scan.part_cols, how="left")
     win, run = scan.window(), scan.running()
     v = F.col(value)
     for m in range(1, k + 1):
@@ -121,7 +129,30 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str
             x = F.when(above.isNotNull(), F.least(v, above))
         cur = cur.withColumn(f"_x{m}", x).withColumn(f"_t{m}", F.greatest(F.max(f"_x{m}").over(run), start))
     top = F.filter(F.array(*[F.col(f"_t{m}") for m in range(1, k + 1)]), lambda t: t.isNotNull())
-    return cur.select(order, key, top.cast("array<int>").alias(f"top{k}"))
+    return cur.withColumn(f"top{k}", top.cast("array<int>"))
+
+
+def running_top_k(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
+                  value: str = "vc", partitions: int | None = None) -> DataFrame:
+    """After each row, the key's ``k`` highest values so far, descending, ties kept."""
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
+    return _with_top_k(scan, scan.data, k, value).select(order, key, f"top{k}")
+
+
+def running_stats(df: DataFrame, k: int = 3, key: str = "sensor_id", order: str = "seq",
+                  value: str = "vc", partitions: int | None = None) -> DataFrame:
+    """After each row, the key's value count ``n``, ``vc_sum`` and ``k`` highest values so far, in one scan."""
+    scan = KeyedScan(_levels(df, value, key, order), [key], [order], partitions)
+    v = F.col(value).cast("bigint")
+    w = scan.running()
+    local = scan.data.withColumn("_s", F.sum(v).over(w)).withColumn("_n", F.count(v).over(w))
+    out = scan.carry(local, {"_cs": F.sum(v), "_cn": F.count(v)}, {"_cs": F.sum, "_cn": F.sum}, source=scan.data)
+    return _with_top_k(scan, out, k, value).select(
+        order, key,
+        (F.coalesce("_cn", F.lit(0)) + F.col("_n")).alias("n"),
+        (F.coalesce("_cs", F.lit(0)) + F.col("_s")).alias("vc_sum"),
+        f"top{k}",
+    )
 
 
 def dedup_first(df: DataFrame, keys: tuple[str, ...] = ("sensor_id", "vc"), order: str = "seq") -> DataFrame:

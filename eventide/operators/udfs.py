@@ -50,7 +50,7 @@ def apply_scalar(df: DataFrame) -> DataFrame:
 
 _ITEM = StructType([StructField("item", StringType()), StructField("pos", IntegerType())])
 
-@udtf(returnType=_ITEM)
+@udtf(returnType=_ITEM, useArrow=True)
 class LineWords:
     """Each word of a line with its position; an all-space line gives none."""
 
@@ -66,7 +66,7 @@ class LineWords:
             yield w, i
 
 
-@udtf(returnType=_ITEM)
+@udtf(returnType=_ITEM, useArrow=True)
 class HighReadings:
     """One row for a reading above 50, none otherwise."""
 

@@ -4,9 +4,10 @@ stopped query restarts where it left off without loss or double counting."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions import arrival_ms, epoch, event_time, split_words
 from eventide.operators.reconcile import payments, receipts_with_id
 from eventide.sources.feed import parse_messages, split_feed
-from eventide.streaming.sinks import BatchTable
+from eventide.streaming.sinks import BatchTable, UpsertTable
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn=None, path: str | None = None,
@@ -30,9 +31,9 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn=None, path: str |
     return w.format("parquet").option("path", path).start()
 
 
-def upsert_counts(counts: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+def upsert_counts(counts: DataFrame, out: str, checkpoint: str, keys: Sequence[str], **kw) -> StreamingQuery:
     """Stateful counts in update mode, merged into an upsert table per key."""
-    table = BatchTable(out)
+    table = UpsertTable(out, keys)
     return _start(counts, checkpoint, "update", lambda df, bid: table.write(df, bid), **kw)
 
 
@@ -66,25 +67,12 @@ def latest_per_sensor(readings: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id").agg(best.alias("_r")).select("sensor_id", "_r.*")
 
 
-def first_per_group(readings: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """First reading (smallest seq) of each (sensor_id, vc), emitted once and never again."""
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(pdfs))
-        first = rows.loc[[rows["seq"].idxmin()]]
-        state.update((True,))
-        yield first[["sensor_id", "ts", "vc", "seq"]]
-
-    firsts = readings.select("sensor_id", "ts", "vc", "seq").groupBy("sensor_id", "vc").applyInPandasWithState(
-        fn, "sensor_id string, ts bigint, vc int, seq bigint", "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return _start(firsts, checkpoint, "append", path=out, **kw)
-
-
 def rising_alerts(readings: DataFrame, out: str, checkpoint: str, delay: int = 5000, **kw) -> StreamingQuery:
     """Per-sensor rising-level alerts with state (last level, pending deadline) and an
     event-time timer on the arrival clock: a deadline fires when a later reading of the
-    sensor arrives at or after it, or when the arrival watermark passes it."""
+    sensor arrives at or after it, or when the arrival watermark passes it. The watermark
+    stays 1 ms behind, so rows of the millisecond in which a batch was cut are not late.
+    Batches must follow each other in arrival order."""
     rows = readings.where(F.col("vc").isNotNull()).withColumn("a", arrival_ms("seq")).withColumn(
         "arrival", event_time("a")).withWatermark("arrival", "0 seconds")
 
@@ -96,8 +84,10 @@ def rising_alerts(readings: DataFrame, out: str, checkpoint: str, delay: int = 5
                 fired.append(int(deadline))
             deadline = None
         else:
-            rows = pd.concat(list(pdfs)).sort_values("seq", kind="stable")
-            for a, vc in zip(rows["a"].to_numpy(), rows["vc"].to_numpy()):
+            # Rows of a key come in any order; only these three numbers a row are held.
+            parts = [p[["seq", "a", "vc"]].to_numpy("int64") for p in pdfs]
+            rows = np.concatenate(parts)
+            for _, a, vc in rows[rows[:, 0].argsort(kind="stable")]:
                 a, vc = int(a), int(vc)
                 if deadline is not None and deadline <= a:
                     fired.append(int(deadline))
@@ -144,33 +134,37 @@ def followed_by_stream(readings: DataFrame, out: str, checkpoint: str, delay_ms:
         "event_time", f"{delay_ms} milliseconds")
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        buf, pending = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
+        # Waiting rows, one array a column: time, seq and whether a row starts or ends a match.
+        *waiting, pending = state.get if state.exists else ([], [], [], [], [])
+        buf = [tuple(r) for r in zip(*waiting)]
         if not state.hasTimedOut:
             for p in pdfs:
-                buf += [[int(t), int(s), bool(f), bool(x)] for t, s, f, x in
-                        zip(p["ts"].to_numpy(), p["seq"].to_numpy(), p["_f"].to_numpy(), p["_t"].to_numpy())]
+                buf += zip(*(p[c].tolist() for c in ("ts", "seq", "_f", "_t")))
         wm = state.getCurrentWatermarkMs()
         buf.sort()
-        ready = [r for r in buf if r[0] <= wm]
-        buf = [r for r in buf if r[0] > wm]
-        out_a, out_b = [], []
-        for _, seq, is_first, is_then in ready:
+        split = bisect_right(buf, wm, key=lambda r: r[0])
+        pending, out_a, out_b = list(pending), [], []
+        for _, seq, is_first, is_then in buf[:split]:
             if is_then:
                 out_a += pending
                 out_b += [seq] * len(pending)
                 pending = []
             if is_first:
                 pending.append(seq)
-        state.update((json.dumps(buf), json.dumps(pending)))
+        # Rows that neither start nor end a match never reach the function, so the state holds none.
+        buf = buf[split:]
+        state.update((*([r[i] for r in buf] for i in range(4)), pending))
         if buf:
             state.setTimeoutTimestamp(max(buf[0][0] + 1, wm + 1))
         if out_a:
             yield pd.DataFrame({"sensor_id": [key[0]] * len(out_a),
                                 "seqs": [[a, b] for a, b in zip(out_a, out_b)]})
 
-    matches = rows.select("sensor_id", "ts", "seq", "_f", "_t", "event_time").groupBy("sensor_id").applyInPandasWithState(
-        fn, "sensor_id string, seqs array<bigint>", "buffer string, pending string", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    matches = rows.where("_f OR _t").select("sensor_id", "ts", "seq", "_f", "_t", "event_time").groupBy(
+        "sensor_id").applyInPandasWithState(
+        fn, "sensor_id string, seqs array<bigint>",
+        "ts array<bigint>, seq array<bigint>, first array<boolean>, then array<boolean>, pending array<bigint>",
+        "append", GroupStateTimeout.EventTimeTimeout)
     return _start(matches, checkpoint, "append", path=out, **kw)
 
 

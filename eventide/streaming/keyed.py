@@ -1,0 +1,97 @@
+"""Running results per key on a stream, with the keys' state carried in a table.
+
+Each micro-batch runs the batch operator over its own rows, so a busy key is
+spread over tasks as in a batch job. What a key brings from earlier batches (its
+last level, sum, highest levels) is one row of an upsert table, joined to the
+batch's results. Results and state are written per batch id: a batch that is
+replayed after a restart starts from the same state and replaces its own output.
+
+A batch's rows are put in ``seq`` order. Batches must follow each other in that
+order too; ``eventide.streaming.replay`` feeds a stored log that way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.config import scratch_path, scratch_scope
+from eventide.operators import running
+from eventide.streaming.sinks import BatchTable, UpsertTable
+
+# Takes a micro-batch and the state before it; returns results and the changed keys' new state.
+Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def _with_state(df: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with its keys' state (null for new keys); null is a key like any other."""
+    held = state.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                        *[F.col(c).alias(f"_old_{c}") for c in state.columns if c not in keys])
+    cond = [df[k].eqNullSafe(held[f"_key_{k}"]) for k in keys]
+    return df.join(held, on=cond, how="left").drop(*[f"_key_{k}" for k in keys])
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once, for steps that read it for both results and state."""
+    path = scratch_path(df.sparkSession, "stream_batch")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _run(rows: DataFrame, out: str, checkpoint: str, keys: list[str], state_schema: str, step: Step,
+         trigger: dict | None = None) -> StreamingQuery:
+    results, state = BatchTable(out), UpsertTable(out.rstrip("/") + "_state", keys)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        with scratch_scope(spark):
+            found, changed = step(df, state.read(spark, state_schema, before=batch_id))
+            results.write(found, batch_id)
+            state.write(changed, batch_id)
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(
+        **(trigger or {"availableNow": True})).foreachBatch(batch).start()
+
+
+def jump_alerts(readings: DataFrame, out: str, checkpoint: str, threshold: int = 10, **kw) -> StreamingQuery:
+    """Readings whose level differs from the sensor's previous one by more than ``threshold``."""
+    def step(df: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = _with_state(running.previous_value(df), state, ["sensor_id"])
+        rows = rows.withColumn("prev_vc", F.coalesce("prev_vc", "_old_vc")).drop("_old_vc")
+        last = df.where("vc IS NOT NULL").groupBy("sensor_id").agg(F.max_by("vc", "seq").alias("vc"))
+        return running.jumps(rows, threshold), last
+
+    return _run(readings, out, checkpoint, ["sensor_id"], "sensor_id string, vc int", step, **kw)
+
+
+def running_stats(readings: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+    """After each reading, the sensor's level sum, mean and three highest levels so far."""
+    def step(df: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = _with_state(running.running_stats(df), state, ["sensor_id"])
+        tops = F.concat("top3", F.coalesce("_old_top3", F.array().cast("array<int>")))
+        rows = _stored(rows.select(
+            "seq", "sensor_id",
+            (F.col("n") + F.coalesce("_old_n", F.lit(0))).alias("n"),
+            (F.col("vc_sum") + F.coalesce("_old_vc_sum", F.lit(0))).alias("vc_sum"),
+            F.slice(F.sort_array(tops, asc=False), 1, 3).alias("top3")))
+        last = rows.groupBy("sensor_id").agg(F.max_by(F.struct("n", "vc_sum", "top3"), "seq").alias("_r"))
+        mean = (F.col("vc_sum").cast("double") / F.col("n")).alias("vc_avg")
+        return rows.select("seq", "sensor_id", "vc_sum", mean, "top3"), last.select("sensor_id", "_r.*")
+
+    return _run(readings, out, checkpoint, ["sensor_id"],
+                "sensor_id string, n bigint, vc_sum bigint, top3 array<int>", step, **kw)
+
+
+def first_per_group(readings: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+    """First reading of each (sensor_id, vc), emitted once and never again."""
+    keys = ["sensor_id", "vc"]
+
+    def step(df: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        firsts = running.dedup_first(df.select("sensor_id", "ts", "vc", "seq"))
+        new = _stored(_with_state(firsts, state, keys).where("_old_seq IS NULL").drop("_old_seq"))
+        return new.select("sensor_id", "ts", "vc", "seq"), new.select("sensor_id", "vc", "seq")
+
+    return _run(readings, out, checkpoint, keys, "sensor_id string, vc int, seq bigint", step, **kw)

@@ -32,8 +32,11 @@ def test_rebalance_even(spark):
 
 
 def test_rescale_keeps_rows(spark):
-    out = P.partition_rescale(_data(spark), 2, 4).collect()
-    assert sorted(r.seq for r in out) == list(range(400))
-    assert {r.partition_no for r in out} <= {0, 1, 2, 3}
-    back = P.partition_rescale(_data(spark), 2, 2).collect()
+    out = P.partition_rescale(_data(spark), 2, 4)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # held in 2, then in 4
+    rows = out.collect()
+    assert sorted(r.seq for r in rows) == list(range(400))
+    assert {r.partition_no for r in rows} == {0, 1, 2, 3}
+    back = P.partition_rescale(out.drop("partition_no"), 4, 2).collect()
     assert sorted(r.seq for r in back) == list(range(400))
+    assert {r.partition_no for r in back} == {0, 1}

@@ -11,15 +11,15 @@ from eventide.operators import udfs
 from eventide.sources import custom, stream_table
 from eventide.streaming import jobs as sj
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import BatchTable
+from eventide.streaming.sinks import BatchTable, UpsertTable
 from tests.conftest import readings
 
 
 def test_stream_over_a_folder_table_by_uri(spark, tmp_path):
     root = tmp_path.as_uri()
     spark.createDataFrame([(1, "a b a"), (2, "b")], "line_id long, value string").write.parquet(f"{root}/in/word_lines.parquet")
-    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, f"{root}/in", "word_lines")), f"{root}/out", f"{root}/ck"))
-    got = BatchTable(f"{root}/out").read_latest(spark, ["word"]).collect()
+    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, f"{root}/in", "word_lines")), f"{root}/out", f"{root}/ck", ["word"]))
+    got = UpsertTable(f"{root}/out", ["word"]).read(spark).collect()
     assert {r.word: r.cnt for r in got} == {"a": 2, "b": 2}
     with pytest.raises(FileNotFoundError):
         BatchTable(f"{root}/none").read_all(spark)

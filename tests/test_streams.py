@@ -5,11 +5,13 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from eventide.operators import running
 from eventide.operators.aggregates import word_count
 from eventide.sources import stream_table
-from eventide.streaming import jobs as sj
+from eventide.streaming import jobs as sj, keyed
+from eventide.streaming.replay import replay
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import BatchTable
+from eventide.streaming.sinks import BatchTable, UpsertTable
 
 
 def _land(spark, df, landing, name, part):
@@ -28,12 +30,12 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     df = spark.createDataFrame(lines, "line_id long, value string")
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
     _land(spark, df.where("line_id <= 2"), landing, "word_lines", 0)
-    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck))
+    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck, ["word"]))
     # Replay the first run's input landing again under the same checkpoint: it is not re-read.
-    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck))
+    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck, ["word"]))
     _land(spark, df.where("line_id > 2"), landing, "word_lines", 1)
-    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck))
-    got = {r.word: r.cnt for r in BatchTable(out).read_latest(spark, ["word"]).collect()}
+    run_available(sj.upsert_counts(sj.word_counts(stream_table(spark, landing, "word_lines")), out, ck, ["word"]))
+    got = {r.word: r.cnt for r in UpsertTable(out, ["word"]).read(spark).collect()}
     exp = {r.word: r.cnt for r in word_count(df).collect()}
     assert got == exp
 
@@ -72,3 +74,61 @@ def test_rising_alert_stream_matches_batch_example(spark, tmp_path):
     run_available(sj.rising_alerts(stream_table(spark, landing, "sensor_readings"), out, ck))
     got = sorted(r.alert_ts for r in spark.read.parquet(out).where("sensor_id = 's'").collect())
     assert got == [base + 5000, base + 14000]
+
+
+def test_upsert_table_reads_latest_rows_over_snapshots(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ["k"], snapshot_every=3)
+    want = {}
+    for batch in range(8):
+        # A null key is a key; key "old" appears in the first batch only.
+        rows = [(None, batch), (f"k{batch % 2}", batch)] + ([("old", 0)] if batch == 0 else [])
+        table.write(spark.createDataFrame(rows, "k string, v int"), batch)
+        want.update(rows)
+        assert {r.k: r.v for r in table.read(spark).collect()} == want
+    table.write(spark.createDataFrame([("k0", 70)], "k string, v int"), 7)  # batch 7 again, after a restart
+    assert {r.k: r.v for r in table.read(spark).collect()} == want | {None: 6, "k0": 70, "k1": 5}
+    assert {r.k: r.v for r in table.read(spark, before=4).collect()} == {None: 3, "k0": 2, "k1": 3, "old": 0}
+
+
+def _levels(spark):
+    # Made-up levels: a busy sensor, a null level, equal levels, a sensor seen once; files hold them out of order.
+    rows = [("busy", i, (i * 37) % 60, i) for i in range(40)]
+    rows += [("calm", 1, 5, 100), ("calm", 2, None, 101), ("calm", 3, 15, 102), ("calm", 4, 26, 103), ("once", 5, 11, 104)]
+    return spark.createDataFrame(rows[::-1], "sensor_id string, ts long, vc int, seq long").repartition(3)
+
+
+def _same_in_any_cut(spark, tmp_path, job, want):
+    for slices in (1, 4):
+        out, ck, landing = (str(tmp_path / f"{n}{slices}") for n in ("out", "ck", "landing"))
+        replay(_levels(spark), landing, lambda rows: job(rows, out, ck), slices=slices)
+        got = BatchTable(out).read_all(spark)
+        assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_jump_alert_stream_equals_batch(spark, tmp_path):
+    _same_in_any_cut(spark, tmp_path, keyed.jump_alerts, running.jump_alert(_levels(spark)))
+
+
+def test_first_per_group_stream_equals_batch(spark, tmp_path):
+    _same_in_any_cut(spark, tmp_path, keyed.first_per_group, running.dedup_first(_levels(spark)))
+
+
+def test_running_stats_stream_equals_batch(spark, tmp_path):
+    df = _levels(spark)
+    want = running.running_sum(df).join(running.running_avg(df), ["seq", "sensor_id"]).join(
+        running.running_top_k(df), ["seq", "sensor_id"])
+    _same_in_any_cut(spark, tmp_path, keyed.running_stats, want)
+
+
+def test_followed_by_stream_equals_batch_in_any_cut(spark, tmp_path):
+    # Made-up levels one second apart, then a far-later reading that moves the watermark.
+    base = 1_709_510_400_000
+    levels = [60, 55, 30, 10, 15, 70, 19, 80]
+    rows = [("s", base + i * 1000, vc, i) for i, vc in enumerate(levels)] + [("end", base + 10**8, 0, 99)]
+    df = spark.createDataFrame(rows, "sensor_id string, ts long, vc int, seq long")
+    for slices in (1, 3):
+        out, ck, landing = (str(tmp_path / f"{n}{slices}") for n in ("out", "ck", "landing"))
+        for part in (df.where("seq < 99"), df.where("seq = 99")):
+            replay(part, landing, lambda r: sj.followed_by_stream(r, out, ck), slices=slices)
+        got = sorted(r.seqs for r in spark.read.parquet(out).collect())
+        assert got == [[0, 3], [1, 3], [5, 6]]
