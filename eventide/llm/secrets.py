@@ -35,8 +35,11 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LEAST]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     taken = sorted((start, end) for start, _, end, _ in found)
+    at = 0  # spans before it end before this match and all later ones
     for m in OPAQUE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
