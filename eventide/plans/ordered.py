@@ -33,10 +33,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.config import CHUNK_TABLE, default_partitions, scratch_path
+from eventide.config import CHUNK_TABLE, default_partitions, input_bytes, scratch_path
 
 CHUNK = "_chunk"
 BUCKET = "_bucket"
+CHUNK_BYTES = 4 * 2**30  # stored input per chunk, at most; a task sorts one chunk's needed columns
 
 Combine = Callable[[Column], Column]
 
@@ -60,6 +61,17 @@ def bucket_keys(spark, n: int) -> list[int]:
         size *= 4
 
 
+def chunk_count(df: DataFrame) -> int:
+    """Chunks for a scan of ``df``: the shuffle partitions of the session, and more where the input is large."""
+    most = int(df.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(default_partitions(df.sparkSession), -(-input_bytes(df) // CHUNK_BYTES)))
+
+
+def _nth(values: Sequence[int], at: Column) -> Column:
+    """The value at a 1-based place. One literal holds them all, so thousands of chunks keep the plan small."""
+    return F.element_at(F.split(F.lit(",".join(map(str, values))), ","), at).cast("int")
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
@@ -76,16 +88,15 @@ class KeyedScan:
     ) -> None:
         self.keys = list(keys)
         self.order = list(order)
-        n = partitions or default_partitions(df.sparkSession)
+        n = partitions or chunk_count(df)
         self.partitions = n
         spark = df.sparkSession
         self.spark = spark
         self.bucket_of = bucket_keys(spark, n)
-        keys_of_bucket = F.array(*[F.lit(x) for x in self.bucket_of])
         tagged = (
             df.repartitionByRange(n, *_cols(self.keys + self.order))
             .withColumn(CHUNK, F.spark_partition_id())
-            .withColumn(BUCKET, F.element_at(keys_of_bucket, F.col(CHUNK) + 1))
+            .withColumn(BUCKET, _nth(self.bucket_of, F.col(CHUNK) + 1))
         )
         self.data = self._store(tagged)
 
@@ -101,7 +112,7 @@ class KeyedScan:
 
     def bucket_for(self, chunk: Column) -> Column:
         """The bucket key of a chunk number (for rows moved to another chunk)."""
-        return F.element_at(F.array(*[F.lit(x) for x in self.bucket_of]), chunk + 1)
+        return _nth(self.bucket_of, chunk + 1)
 
     def window(self) -> Window:
         """Window over a key's rows in one chunk, in scan order."""

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventide.plans import CHUNK, KeyedScan
+from eventide.plans import CHUNK, KeyedScan, ordered
 from tests.conftest import readings
 
 
@@ -26,3 +26,12 @@ def test_carry_table_bounded_by_chunks(spark):
     carried = scan.carry(scan.data, {"s": F.sum("vc")}, {"s": F.sum})
     with_carry = carried.where(F.col("s").isNotNull()).select("sensor_id", CHUNK).distinct()
     assert with_carry.count() <= 8
+
+
+def test_large_inputs_get_more_chunks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    spark.range(100_000).write.parquet(path)
+    df = spark.read.parquet(path).where("id > 5")
+    assert ordered.chunk_count(df) == 4  # the session's shuffle partitions
+    monkeypatch.setattr(ordered, "CHUNK_BYTES", ordered.input_bytes(df) // 9)
+    assert ordered.chunk_count(df) in (9, 10)
