@@ -57,21 +57,25 @@ def single(df: DataFrame, cond: Cond = HIGH) -> DataFrame:
     return _matches(on_time_readings(df).where(_c(cond)), F.array("seq"))
 
 
-def previous_rows(scan: KeyedScan, df: DataFrame, k: int, fields: list[str], name: str) -> DataFrame:
+def previous_rows(scan: KeyedScan, df: DataFrame, k: int, fields: list[str], name: str,
+                  source: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the key's previous ``k`` rows of ``df`` (oldest first) as structs of ``fields``.
 
     ``df`` must be rows of ``scan.data`` (possibly filtered); earlier chunks
-    contribute their last rows through the carry table.
+    contribute their last rows through the carry table. Give the same rows as
+    stored in ``source`` if ``df`` has derived columns: they are then not computed twice.
     """
     w = scan.window()
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_lrn", F.row_number().over(w)).withColumn(
+            "_m", F.count(F.lit(1)).over(Window.partitionBy(*scan.part_cols)))
+
     item = F.struct(*[F.col(c) for c in scan.order + [f for f in fields if f not in scan.order]])
-    local = (
-        df.withColumn("_loc", F.collect_list(item).over(w.rowsBetween(-k, -1)))
-        .withColumn("_lrn", F.row_number().over(w))
-        .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(*scan.part_cols)))
-    )
+    local = numbered(df.withColumn("_loc", F.collect_list(item).over(w.rowsBetween(-k, -1))))
     tail = F.collect_list(F.when(F.col("_lrn") > F.col("_m") - k, item))
-    out = scan.carry(local, {"_tail": tail}, {"_tail": lambda c: F.collect_list(c)}, frame=(-k, -1))
+    out = scan.carry(local, {"_tail": tail}, {"_tail": lambda c: F.collect_list(c)}, frame=(-k, -1),
+                     source=numbered(df if source is None else source))
     carried = F.array_sort(F.flatten(F.coalesce("_tail", F.array())))
     merged = F.when(F.col("_lrn") <= k, F.concat(carried, F.col("_loc"))).otherwise(F.col("_loc"))
     clipped = F.when(F.size(merged) > k, F.slice(merged, -k, k)).otherwise(merged)
@@ -86,7 +90,7 @@ def next_row(scan: KeyedScan, df: DataFrame, fields: list[str], name: str) -> Da
         "_lrn_desc", F.row_number().over(Window.partitionBy(*scan.part_cols).orderBy(
             *[F.col(c).desc() for c in scan.order]))
     )
-    out = scan.carry(local, {"_next_chunk_row": F.min(item)}, {"_next_chunk_row": F.last}, frame=(1, 1))
+    out = scan.carry(local, {"_next_chunk_row": F.min(item)}, {"_next_chunk_row": F.last}, frame=(1, 1), source=df)
     nxt = F.coalesce("_lead", F.when(F.col("_lrn_desc") == 1, F.col("_next_chunk_row")))
     return out.withColumn(name, nxt).drop("_lead", "_lrn_desc", "_next_chunk_row")
 
@@ -122,14 +126,16 @@ def with_halo(scan: KeyedScan, df: DataFrame, within: int, time: str = "ts") ->
 
 
 def _before_within(scan: KeyedScan, df: DataFrame, within: int, name: str,
-                   same: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+                   same: str | None = None, of: Column | None = None) -> DataFrame:
     """Add ``name``: structs (ts, seq) of the key's rows before each row, in order, whose
-    time is less than ``within`` earlier; with ``same``, only rows with an equal ``same``."""
+    time is less than ``within`` earlier; with ``same``, only rows with an equal ``same``,
+    and with ``of``, only rows that meet it."""
     halo = with_halo(scan, df, within)
     fields = [F.col("ts"), F.col("seq")] + ([F.col(same).alias("g")] if same else [])
-    fields += [F.col(e) for e in extra]
+    item = F.struct(*fields) if of is None else F.when(of, F.struct(*fields))
     w = Window.partitionBy(*scan.part_cols).orderBy("ts").rangeBetween(-(within - 1), 0)
-    listed = halo.withColumn("_cands", F.collect_list(F.struct(*fields)).over(w))
+    listed = halo.withColumn("_cands", F.collect_list(item).over(w))
+
     def keep(x: Column) -> Column:
         earlier = (x["ts"] < F.col("ts")) | ((x["ts"] == F.col("ts")) & (x["seq"] < F.col("seq")))
         cond = earlier & (F.col("ts") - x["ts"] < within)
@@ -208,9 +214,8 @@ def pairs_within(df: DataFrame, first: Cond = HIGH, second: Cond = HIGH, within:
     first, second = _c(first), _c(second)
     cands = rows.where(first | second).withColumn("_first", first).withColumn("_second", second)
     scan = _scan(cands, partitions)
-    before = _before_within(scan, scan.data, within, "_before", extra=("_first",))
-    opened = F.filter("_before", lambda x: x["_first"])
-    ex = before.where("_second").withColumn("_p", F.explode(opened))
+    before = _before_within(scan, scan.data, within, "_before", of=F.col("_first"))
+    ex = before.where("_second").withColumn("_p", F.explode("_before"))
     return _matches(ex, F.array(F.col("_p.seq"), F.col("seq")))
 
 
@@ -246,7 +251,7 @@ def loop_then_next(df: DataFrame, low: int = 2, high: int = 3, loop: Cond = HIGH
     ok = F.col("_next._nxt")
     if next_excludes_loop:
         ok = ok & ~F.col("_next._loop")
-    loops = previous_rows(scan, loops, high - 1, ["vc"], "_prev")
+    loops = previous_rows(scan, loops, high - 1, ["vc"], "_prev", source=scan.data.where("_loop"))
     ends = loops.where(F.col("_next").isNotNull() & ok)
     ex = ends.withColumn("_len", F.explode(_lengths(low, high, F.size("_prev"))))
     prev = _last("_prev", F.col("_len") - 1)
