@@ -67,6 +67,10 @@ DIVERTED = {
     "rising_alert_global": (sensors.rising_alert_global, _all_readings),
 }
 
+# Jobs that hand the readings to another system.
+CONNECTORS = ("readings_to_topic", "readings_append_database", "latest_reading_per_sensor",
+              "readings_index_by_sensor", "readings_partition_writer")
+
 
 def _factory(spec: str):
     module, name = spec.split(":")
@@ -96,6 +100,9 @@ def run(spark: SparkSession, job: str, args: argparse.Namespace) -> None:
         write_table(good if job == "sensor_feed_parse" else hourly_levels(good), args.output)
         write_table(bad, side)
         return
+    if job not in CONNECTORS:
+        run_stream(spark, job, args, side)
+        return
     readings = read_table(spark, args.input, "sensor_readings")
     if job == "readings_to_topic":
         topic.publish(topic.reading_messages(readings), args.servers, "topic_sensor")
@@ -111,8 +118,6 @@ def run(spark: SparkSession, job: str, args: argparse.Namespace) -> None:
         return
     if job == "readings_partition_writer":
         database.write_partitions(database.sensor_rows(readings), _factory(args.client))
-        return
-    run_stream(spark, job, args, side)
 
 
 def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: str) -> None:

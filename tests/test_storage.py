@@ -107,3 +107,13 @@ def test_nothing_is_left_after_a_job(spark, run, data_dir):
     assert set(folders(spark, f"{root}/*")) <= before and not [t for t in spark.catalog.listTables() if t.name.startswith("eventide_chunks_")]
     with pytest.raises(ValueError):
         remove_scratch(spark, within=data_dir)
+
+
+def test_stream_output_holds_current_rows_only(spark, tmp_path):
+    # Made-up lines landing between two runs of the same job.
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    schema = "line_id long, value string"
+    for rows, want in (([(1, "a b a")], {"a": 2, "b": 1}), ([(2, "a c")], {"a": 3, "b": 1, "c": 1})):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{landing}/word_lines.parquet")
+        cli.main(["word_count_stream", "--input", landing, "--output", out])
+        assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(want.items())
