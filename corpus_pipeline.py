@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import remove_scratch, scratch_path
+from eventide.config import remove_scratch, scratch_path, scratch_scope
 from eventide.llm import decontamination, packing, secrets, simhash
-from eventide.llm.common import looked_up, save
+from eventide.llm.common import keyed, looked_up, save
 from eventide.llm.queries import TOXIC_FROM, held_out, table, tokenizer_dir
 from eventide.llm.toxicity import toxicity_model
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose doc_id is in ``ids``; documents with a null id stay."""
-    return docs.join(looked_up(save(ids.select("doc_id").distinct())), "doc_id", "left_anti")
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``key`` is in the only column of ``dropped``, and without the key."""
+    return rows.join(looked_up(save(dropped.toDF(key))), key, "left_anti").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,17 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = save(simhash.near_duplicates(docs))
-    kept = without(docs, groups.where("doc_id != component_id"))
-    again = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id"]) if again.take(1) else kept
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows, key = keyed(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    return without(rows, key, groups.where("doc_id.key != component_id.key").select("doc_id.key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    found = decontamination.decontaminate(docs, table(spark, folder, "benchmark"))
-    return without(docs, found.where("n_hit > 0"))
+    rows, key = keyed(docs)
+    found = decontamination.decontaminate(rows.withColumn("doc_id", F.col(key)), table(spark, folder, "benchmark"))
+    return without(rows, key, found.where("n_hit > 0").select("doc_id"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,7 +66,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder`` and return the training sequences."""
     root, docs = scratch_path(spark, "corpus_pipeline"), table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{root}/{number}")
+        with scratch_scope(spark):
+            stage(spark, docs, folder).write.parquet(f"{root}/{number}")
         docs = spark.read.parquet(f"{root}/{number}")
         if number:
             remove_scratch(spark, within=f"{root}/{number - 1}")

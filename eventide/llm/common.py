@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.config import checkpoint_root
+from eventide.config import checkpoint_root, scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Byte table that lower-cases A-Z only; every other byte stays, so UTF-8 text stays valid.
@@ -34,6 +34,16 @@ def save(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keyed(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a unique number for every row, and the name of that column.
+
+    Ids can be null or repeated; the number tells such rows apart in every later read.
+    """
+    key, path = free_name(df, "row_key"), scratch_path(df.sparkSession, "keyed_rows")
+    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path), key
+
+
 def by_bytes(texts: Iterable[str], limit: int) -> Iterator[list[str]]:
     """Group texts into lists of about ``limit`` characters; a longer text is a list of its own."""
     group, size = [], 0

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import free_name, looked_up, save
+from eventide.llm.common import free_name, keyed, looked_up, save
 
 # What counts as a secret by form alone, with the least length of its value.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -92,9 +92,11 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Copied examples stay readable. Null texts stay null.
     """
-    found = find_secrets(docs).select("doc_id", F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"]).alias("v"))
-    extra = free_name(docs, "live_values")
-    live = save(found.where(F.size("v") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("v")).alias(extra)))
+    rows, key = keyed(docs)
+    extra = free_name(rows, "live_values")
+    found = find_secrets(rows.withColumn("doc_id", F.col(key))).select(
+        F.col("doc_id").alias(key), F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"]).alias(extra))
+    live = save(found.where(F.size(extra) > 0))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, values: pd.Series) -> pd.Series:
@@ -109,4 +111,4 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    return docs.join(looked_up(live), "doc_id", "left").withColumn("text", masked("text", extra)).select(docs.columns)
+    return rows.join(looked_up(live), key, "left").withColumn("text", masked("text", extra)).select(docs.columns)
