@@ -1,8 +1,8 @@
-"""Main text of web pages, by wrappers inferred for each host.
+"""Main text of web pages, by wrappers inferred for each page template of a host.
 
-A wrapper is a union-free regular expression over a host's tags: aligning page after
+A wrapper is a union-free regular expression over a template's tags: aligning page after
 page turns mismatches into optional or repeated groups, and differing text into
-slots. What the slots of a host hold over all its pages tells articles from menus,
+slots. What the slots hold over all pages of the template tells articles from menus,
 notices and other page furniture.
 """
 
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from eventide.llm.common import looked_up, save
 
 HOSTS = 2000  # wrappers a task holds before it hands them on
-SPREAD = 64  # partial wrappers of a host are merged in this many groups first
+SPREAD = 64  # partial wrappers of a template are merged in this many groups first
 SEEN = 5  # pages on which a text must be the same to count as part of the template
 LINKED = 0.8  # share of link text from which a slot is a menu
 
@@ -35,6 +37,7 @@ NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre section summary table
 tbody td tfoot th thead title tr ul""".split())
+SECTIONS = frozenset("article aside body div footer form header html main nav section".split())  # those that lay out a page
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends the open elements named here, up to the nearest of the second list.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"),
@@ -185,8 +188,29 @@ def page_wrapper(html: str) -> Part:
     return folded(root)
 
 
-def words_of(name: str) -> set[str]:
-    return set(re.split(r"[^a-z]+", name))
+@lru_cache(10_000)
+def words_of(name: str) -> frozenset[str]:
+    return frozenset(re.split(r"[^a-z]+", name))
+
+
+def template(paths: Iterable[tuple[str, ...]]) -> int:
+    """Number that pages share if the same sections hold their text.
+
+    What an article is made of does not count, nor do boxes of furniture, which come and go.
+    """
+    layout = set()
+    for path in paths:
+        outer: list[str] = []
+        for name in path:
+            if name.split(".", 1)[0] not in SECTIONS:
+                break
+            outer.append(name)
+            if words_of(name) & ARTICLE:
+                break
+        last = words_of(outer[-1]) if outer else frozenset()
+        if not last & FURNITURE or last & (ARTICLE | {"body"}):
+            layout.add("/".join(outer))
+    return zlib.crc32("\n".join(sorted(layout)).encode("utf-8", "replace"))
 
 
 def furniture(path: tuple[str, ...]) -> bool:
@@ -242,26 +266,27 @@ def host_of(url: Column) -> Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, pattern, paths, fixed): each host's wrapper and what it says about the article.
+    """(host, template, pattern, paths, fixed): the wrapper of each template and what it says about the article.
 
-    Every page takes part. Tasks merge their own pages first and a host's partial
-    wrappers meet in groups, so a host with most of the pages is no single task's work.
+    Every page takes part. Tasks merge their own pages first and a template's partial
+    wrappers meet in groups, so a template with most of the pages is no single task's work.
     """
-    partial = "host string, turn int, wrapper binary"
+    partial = "host string, template long, turn int, wrapper binary"
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, Part] = {}
+        held: dict[tuple[str, int], Part] = {}
 
         def handed() -> pd.DataFrame:
             turn = TaskContext.get().partitionId() % SPREAD
-            frame = pd.DataFrame({"host": list(held), "turn": turn, "wrapper": [pickle.dumps(w) for w in held.values()]})
+            frame = pd.DataFrame([(*key, turn, pickle.dumps(w)) for key, w in held.items()], columns=["host", "template", "turn", "wrapper"])
             held.clear()
             return frame
 
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"]):
                 own = page_wrapper(html or "")
-                held[host] = merged(held[host], own) if host in held else own
+                key = host, template(path for path, _ in slots(own))
+                held[key] = merged(held[key], own) if key in held else own
                 if len(held) >= HOSTS:
                     yield handed()
         if held:
@@ -280,11 +305,11 @@ def wrappers(pages: DataFrame) -> DataFrame:
     def last(group: pd.DataFrame) -> pd.DataFrame:
         whole = joined(group)
         paths, fixed = rules(whole)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "pattern": whole.pattern(), "paths": [paths], "fixed": [fixed]})
+        return group[["host", "template"]].iloc[:1].assign(pattern=whole.pattern(), paths=[paths], fixed=[fixed])
 
     return (pages.select(host_of(F.col("url")).alias("host"), "html").mapInPandas(infer, partial)
-            .groupBy("host", "turn").applyInPandas(some, partial)
-            .groupBy("host").applyInPandas(last, "host string, pattern string, paths array<string>, fixed array<string>"))
+            .groupBy("host", "template", "turn").applyInPandas(some, partial)
+            .groupBy("host", "template").applyInPandas(last, "host string, template long, pattern string, paths array<string>, fixed array<string>"))
 
 
 def main_text(html: str | None, paths: list[str], fixed: list[str]) -> str:
@@ -298,13 +323,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space.
     A null or empty page, or one without an article, has the empty text. Pages with
-    a null url share one wrapper. Repeated rows stay; other columns are ignored.
+    a null url count as one host. Repeated rows stay; other columns are ignored.
     """
-    known = save(wrappers(pages).select("host", "paths", "fixed"))
+    known = save(wrappers(pages).select("host", "template", "paths", "fixed"))
+
+    @F.pandas_udf("long")
+    def template_of(html: pd.Series) -> pd.Series:
+        return pd.Series([template(path for path, _, _ in blocks(page or "")) for page in html], dtype="int64")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, paths: pd.Series, fixed: pd.Series) -> pd.Series:
         return pd.Series([main_text(*row) for row in zip(html, paths, fixed)], dtype=object)
 
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(looked_up(known), "host")
+    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), template_of("html").alias("template"))
+    rows = rows.join(looked_up(known), ["host", "template"])
     return rows.select("page_id", "url", text("html", "paths", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
