@@ -48,6 +48,8 @@ cookies dialog disqus footer form head header login menu meta modal nav navbar n
 popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
 tags title toolbar widget""".split())
 ARTICLE = frozenset("article main content post entry story".split())
+NEVER = frozenset("aside dialog footer head header menu nav title".split())  # tags that never enclose the article
+BESIDE = 10  # how much more text than an article beside it an element with a furniture word must hold to count as one
 
 
 @dataclass
@@ -213,16 +215,40 @@ def template(paths: Iterable[tuple[str, ...]]) -> int:
     return zlib.crc32("\n".join(sorted(layout)).encode("utf-8", "replace"))
 
 
-def furniture(path: tuple[str, ...]) -> bool:
-    """Whether an element of the path is page furniture; an article's header keeps its headings."""
-    inside = False
+def marked(path: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Elements of a path, each as the path to it, with a furniture word; an article's header keeps its headings."""
+    inside, found = False, set()
     for at, name in enumerate(path):
         marks = words_of(name)
         heading = name.split(".", 1)[0] in HEADINGS
         if marks & FURNITURE and not (inside and (heading or marks & FURNITURE == {"header"} and path[-1].split(".", 1)[0] in HEADINGS)):
-            return True
+            found.add(path[:at + 1])
         inside = inside or bool(marks & ARTICLE)
-    return False
+    return found
+
+
+def furniture(sizes: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
+    """The paths that lie in page furniture, of all ``sizes`` (characters of text at each path).
+
+    A furniture word does not count on an element that holds most of the text,
+    such as a body of class has-sidebar, unless an article stands beside it.
+    """
+    marks = {path: marked(path) for path in sizes}
+    for element in sorted(set().union(*marks.values()), key=lambda e: (-len(e), e)):
+        if element[-1].split(".", 1)[0] in NEVER:
+            continue
+        above, own, other = {element[:n] for n in range(1, len(element) + 1)}, 0, 0
+        for path, size in sizes.items():
+            if marks[path] <= above:
+                if path[:len(element)] == element:
+                    own += size
+                else:
+                    apart = next((i for i, (x, y) in enumerate(zip(path, element)) if x != y), len(path))
+                    other += size * (BESIDE if any(words_of(name) & ARTICLE for name in path[apart:]) else 1)
+        if own > other:
+            for found in marks.values():
+                found.discard(element)
+    return {path for path, found in marks.items() if found}
 
 
 def slots(part: Part, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Part]]:
@@ -237,8 +263,10 @@ def rules(wrapper: Part) -> tuple[list[str], list[str]]:
     """(paths whose text belongs to the article, texts among them that are part of the template)."""
     found: dict[tuple[str, ...], list[Part]] = {}
     for path, slot in slots(wrapper):
-        if not furniture(path):
-            found.setdefault(path, []).append(slot)
+        found.setdefault(path, []).append(slot)
+    # Links and texts that many pages share say nothing about where the article is.
+    left_out = furniture({path: sum(p.size - p.linked for p in parts if p.text is None or p.pages < SEEN) for path, parts in found.items()})
+    found = {path: parts for path, parts in found.items() if path not in left_out}
     within = {path: parts for path, parts in found.items() if any(words_of(name) & ARTICLE for name in path)}
     if within:
         found = within
