@@ -260,7 +260,7 @@ def slots(part: Part, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, .
 
 
 def rules(wrapper: Part) -> tuple[list[str], list[str]]:
-    """(paths whose text belongs to the article, texts among them that are part of the template)."""
+    """(paths whose text belongs to the article, blocks among them that are furniture)."""
     found: dict[tuple[str, ...], list[Part]] = {}
     for path, slot in slots(wrapper):
         found.setdefault(path, []).append(slot)
@@ -284,9 +284,24 @@ def rules(wrapper: Part) -> tuple[list[str], list[str]]:
                 break
             found = {path: parts for path, parts in found.items() if path[:depth + 1] == best}
             depth += 1
-    every = [p for parts in found.values() for p in parts]
-    fixed = [p.text for p in every if p.text is not None and p.pages >= SEEN]
-    return ["/".join(path) for path in found], sorted(set(fixed)) if any(p.text is None for p in every) else []
+    return ["/".join(path) for path in found], sorted(boxes([(path, slot) for path, slot in slots(wrapper) if path in found], wrapper.pages))
+
+
+def boxes(article: list[tuple[tuple[str, ...], Part]], pages: int) -> set[str]:
+    """Blocks (as ``block_key``) among an article's slots that are furniture: boxes before or after all that differs.
+
+    Such a box says the same on every page and is laid out like nothing else in the
+    article. Headings, paragraphs, lists and quotes stay however often they repeat.
+    """
+    differ = [at for at, (_, slot) in enumerate(article) if slot.text is None]
+    flow = {article[at][0] for at in differ}
+    return {block_key(path, slot.text) for at, (path, slot) in enumerate(article)
+            if differ and not differ[0] < at < differ[-1] and slot.text is not None and slot.pages >= max(SEEN, pages)
+            and path not in flow and all(name.split(".", 1)[0] in SECTIONS for name in path)}
+
+
+def block_key(path: tuple[str, ...], text: str) -> str:
+    return "/".join(path) + "\n" + text
 
 
 def host_of(url: Column) -> Column:
@@ -342,8 +357,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str | None, paths: list[str], fixed: list[str]) -> str:
     """The article's blocks of a page, joined by an empty line."""
-    known, template = set(paths), set(fixed)
-    return "\n\n".join(text for path, text, _ in blocks(html or "") if "/".join(path) in known and text not in template)
+    known, left_out = set(paths), set(fixed)
+    return "\n\n".join(text for path, text, _ in blocks(html or "") if "/".join(path) in known and block_key(path, text) not in left_out)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
