@@ -81,13 +81,15 @@ def hashed_sample(df: DataFrame, key: Column, total: int, rows: int) -> DataFram
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int) -> DataFrame:
-    """(text, label): about ``each`` labelled documents of either class, picked by a hash of their id.
+    """(text, label, weight): about ``each`` labelled documents of either class, picked by a hash of their id.
 
-    Labels other than 0 and 1, and labels without a document, are ignored.
+    Weights restore the ratio of the classes among all labels; their mean is about 1. Labels other than 0 and 1, and labels without a document, are ignored.
     """
     rows = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     size = dict(rows.groupBy("label").count().collect())
     key = F.col("doc_id").cast("string")
-    picked = [hashed_sample(rows.where(F.col("label") == k), key, size.get(k, 0), each) for k in (0, 1)]
+    mean = max(1, sum(size.values())) / max(1, sum(min(n, each) for n in size.values()))
+    picked = [hashed_sample(rows.where(F.col("label") == k), key, n, each).withColumn("weight", F.lit(max(1.0, n / each) / mean))
+              for k, n in ((0, size.get(0, 0)), (1, size.get(1, 0)))]
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "label"))
+            .join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "label", "weight"))

@@ -69,9 +69,9 @@ class AttentionModel:
         return {"owner": owner, "coded": coded, "turn": turn, "gate": gate, "weight": weight, "pooled": pooled,
                 "score": logistic(pooled @ w["out"] + w["shift"])}
 
-    def gradients(self, x: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: np.ndarray, starts: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0) -> dict[str, np.ndarray]:
         w, f = self.weights, self.forward(x, starts)
-        wrong = (f["score"] - labels) / len(labels)
+        wrong = weights * (f["score"] - labels) / len(labels)
         pooled = (wrong[:, None] * w["out"])[f["owner"]]
         pull = (pooled * f["coded"]).sum(axis=1)
         force = f["weight"] * (pull - np.add.reduceat(f["weight"] * pull, starts)[f["owner"]])
@@ -81,7 +81,8 @@ class AttentionModel:
         return {"encode": x.T @ coded, "bias": coded.sum(axis=0), "tanh": f["coded"].T @ turn, "gate": f["coded"].T @ gate,
                 "attend": (f["turn"] * f["gate"]).T @ force, "out": f["pooled"].T @ wrong, "shift": wrong.sum(keepdims=True)}
 
-    def fit(self, bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int = 64, rate: float = 3e-3) -> None:
+    def fit(self, bags: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 40, batch: int = 64, rate: float = 3e-3) -> None:
+        """``weights`` says how much each document counts."""
         everything = np.concatenate(bags)
         self.mean, self.scale = everything.mean(axis=0), everything.std(axis=0) + 1e-2
         bags = [(bag - self.mean) / self.scale for bag in bags]
@@ -90,10 +91,11 @@ class AttentionModel:
         for _ in range(epochs):
             order = random.permutation(len(bags))
             for at in range(0, len(order), batch):
-                some = [bags[i] for i in order[at:at + batch]]
+                own = order[at:at + batch]
+                some = [bags[i] for i in own]
                 starts = np.cumsum([0, *map(len, some[:-1])])
                 step += 1
-                for k, g in self.gradients(np.concatenate(some), starts, labels[order[at:at + batch]]).items():
+                for k, g in self.gradients(np.concatenate(some), starts, labels[own], weights[own]).items():
                     g = g + 1e-4 * self.weights[k]
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.99 * second[k] + 0.01 * g * g
@@ -117,11 +119,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
             out.append(np.stack([encode(p) for p in own]).astype(np.float16).tobytes())
         return pd.Series(out)
 
-    rows = labelled_sample(docs, labels, label, TRAIN_DOCS).select(coded("text").alias("bag"), "label").orderBy(F.xxhash64("bag")).toPandas()
+    rows = labelled_sample(docs, labels, label, TRAIN_DOCS).select(coded("text").alias("bag"), "label", "weight").orderBy(F.xxhash64("bag")).toPandas()
     model = AttentionModel(PAIRS + SHAPES)
     if rows["label"].nunique() == 2:
         bags = [np.frombuffer(b, np.float16).astype(np.float32).reshape(-1, PAIRS + SHAPES) for b in rows["bag"]]
-        model.fit(bags, rows["label"].to_numpy(np.float32))
+        known, weights = rows["label"].to_numpy(np.float32), rows["weight"].to_numpy(np.float32)
+        share = np.average(known, weights=weights)
+        model.weights["shift"] = np.array([np.log(share / (1 - share))], np.float32)  # the class ratio need not be learned
+        model.fit(bags, known, weights)
     else:  # nothing to tell apart: every text gets the only label there is, or 0.5
         model.weights["out"] = model.weights["out"] * 0
         model.weights["shift"] = np.array([0 if rows.empty else 8 * rows["label"][0] - 4], np.float32)

@@ -138,12 +138,14 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
             stems = list(seen[0] | seen[1])
             yield pd.DataFrame({"stem": stems, "clean": [seen[0][s] for s in stems], "toxic": [seen[1][s] for s in stems]})
 
-    size = dict(sample.groupBy("label").count().collect())
+    size = {r.label: (r.n, r.weight) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.max("weight").alias("weight")).collect()}
     if len(size) < 2:
         return {}
-    rate = size[1] / (size[0] + size[1])
+    (n_clean, of_clean), (n_toxic, of_toxic) = size[0], size[1]  # rows of each class, and what a row of it counts
+    rate = n_toxic * of_toxic / (n_clean * of_clean + n_toxic * of_toxic)
     counts = (sample.mapInPandas(count, "stem string, clean long, toxic long").groupBy("stem").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3 AND toxic > 2 * clean")
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
+        .select("stem", (F.col("clean") * of_clean).alias("clean"), (F.col("toxic") * of_toxic).alias("toxic")).where("toxic > 2 * clean")
         .orderBy((F.col("toxic") - 2 * F.col("clean")).desc(), F.length("stem").desc(), "stem").limit(STEMS).toPandas())
     toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
     counts = counts[evidence(toxic, clean, rate) > np.log(CHANCE * max(1, len(counts)))].reset_index(drop=True)
@@ -161,7 +163,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     weights = np.clip(np.log((counts["toxic"] + 0.5) / (clean + 0.5)) / 4, 0, 1)
     chosen = {}
     while has.any():
-        gain = evidence(has.sum(axis=0), clean, rate)
+        gain = evidence(has.sum(axis=0) * of_toxic, clean, rate)
         best = max(range(len(gain)), key=lambda k: (gain[k], length[k]))
         if gain[best] <= 0:
             break
@@ -170,14 +172,14 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     return chosen
 
 
-def fit_line(x: np.ndarray, y: np.ndarray, ridge: float = 0.02) -> np.ndarray:
-    """Logistic regression weights (with a constant at the end), by Newton's method."""
+def fit_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.02) -> np.ndarray:
+    """Logistic regression weights (with a constant at the end), by Newton's method; a row counts ``counts`` times."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = logistic(x @ w)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w = w - np.linalg.solve(curve, x.T @ (p - y) + ridge * w)
+        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
+        w = w - np.linalg.solve(curve, x.T @ (counts * (p - y)) + ridge * w)
     return w
 
 
@@ -201,10 +203,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
         scorer = ClauseScorer(stems)
         return pd.DataFrame([scorer.text(t) for t in texts], columns=["total", "largest"])
 
-    seen = sample.select(weigh("text").alias("w"), "label").select("w.*", "label").toPandas()
+    seen = sample.select(weigh("text").alias("w"), "label", "weight").select("w.*", "label", "weight").toPandas()
     line = np.array([1.0, 4.0, -3.0])
     if seen["label"].nunique() == 2:
-        line = fit_line(features(seen["total"].to_numpy(), seen["largest"].to_numpy()), seen["label"].to_numpy())
+        line = fit_line(features(seen["total"].to_numpy(), seen["largest"].to_numpy()), seen["label"].to_numpy(), seen["weight"].to_numpy())
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

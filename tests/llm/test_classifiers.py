@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import quality, toxicity
 
@@ -39,6 +40,15 @@ def test_without_labels_or_documents(labelled, model, label):
     assert docs.limit(0).select(model(docs.limit(0), none)("text")).count() == 0
 
 
+@pytest.mark.parametrize("module,model,text", [(toxicity, toxicity.toxicity_model, "plain words {}"), (quality, quality.quality_model, "plain words")])
+def test_scores_keep_the_class_ratio_of_all_labels(spark, monkeypatch, module, model, text):
+    # Texts made up for the test; they say nothing about their label, which is 1 for a tenth of them.
+    monkeypatch.setattr(module, "TRAIN_DOCS", 100)
+    docs = spark.createDataFrame([(i, text.format(i), int(i % 10 == 0)) for i in range(1000)], "doc_id long, text string, label int")
+    score = model(docs, docs, "label")
+    assert docs.select(F.avg(score("text"))).first()[0] == pytest.approx(0.1, abs=0.05)
+
+
 def test_grammar_weighs_clauses():
     scorer = toxicity.ClauseScorer({"grump": 1.0})
     weight = lambda text: scorer.text(text)[0]
