@@ -1,4 +1,4 @@
-"""Secret scan: candidate strings judged by how many owners of the whole corpus hold them."""
+"""Secret scan: candidate strings judged by how many owners and different texts of the whole corpus hold them."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ ASSIGN_LEAST = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 ACCESS_LEAST = 20
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Other long strings of letters and digits; they count only if one owner alone has them.
+# Other long strings of letters and digits; they count only if they are not widely copied.
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "opaque")  # in the order in which spans at one place are listed
 FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -48,12 +48,12 @@ def digest(value: str) -> str:
     return hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=16).hexdigest()
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", few: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", few: int = 5) -> DataFrame:
     """One row per document: doc_id and spans, an array of (start, kind, end, value, owners, repositories, live).
 
-    ``value`` is a digest. Owners and repositories count where the same value occurs in the whole corpus.
-    A span is live if at most ``few`` owners hold its value; values that more hold
-    are copied examples. Kinds follow ``KINDS``; a span of the last kind is kept only
+    ``value`` is a digest. Owners and repositories count where the same value occurs in the whole corpus;
+    all copies of one text are one repository. A value is a copied example if more than
+    ``few`` owners and more than ``few`` repositories hold it, else its spans are live. Kinds follow ``KINDS``; a span of the last kind is kept only
     if it is live. Null and empty texts have no spans, a null owner counts as one
     owner, a repeated row is reported again and other columns are ignored.
     """
@@ -65,14 +65,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
     text = F.coalesce("text", F.lit(""))
     rows = save(docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                            F.col(repository).cast("string").alias("repository"), scan(text).alias("found")))
+                            F.xxhash64(text).alias("repository"), scan(text).alias("found")))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     each = rows.select("row", "owner", "repository", F.explode("found").alias("at")).select("*", F.col("at.value").alias("value"))
-    # Counted in two steps: one widely copied value spreads over its repositories before it is summed.
-    held = (each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = F.col("owners") <= few
+    # Counted in two steps: one widely copied value spreads over its holders before they are counted.
+    count = lambda of, name: each.groupBy("value", of).agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias(name))
+    held = count("owner", "owners").join(count("repository", "repositories"), "value")
+    live = F.least("owners", "repositories") <= few
     spans = (each.join(looked_up(save(held)), "value").where(live | (F.col("at.kind") < len(KINDS) - 1))
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                  "at.start", "at.kind", "at.end", "value", "owners", "repositories", live.alias("live")))).alias("spans")))
