@@ -89,7 +89,8 @@ class ClauseScorer:
         self.fixed = {w: s for s, words in (("n", NEGATION), ("r", REPORTED), ("y", TARGET), ("t", THREAT)) for w in words}
         insults = "|".join(map(re.escape, sorted(stems, key=len, reverse=True))) or "(?!)"
         self.insult = re.compile(insults)
-        self.any = re.compile(rf"\b(?:{insults}|(?:{'|'.join(THREAT)})\b)")
+        # Words end where WORD ends them: at underscores and digits too.
+        self.any = re.compile(rf"(?<![^\W\d_])(?:{insults}|(?:{'|'.join(THREAT)})(?![^\W\d_]))")
 
     def clause(self, words: list[str]) -> float:
         """The grammar's weight of a clause; an insult's arcs count as much as its stem tells."""

@@ -56,6 +56,7 @@ def test_grammar_weighs_clauses():
     assert weight("you grump") > weight("grump") > weight("he is not a grump") > 0
     assert weight("she said grump") < weight("grump")
     assert weight("I will destroy you") == 1 and weight("destroy the wall") == 0
+    assert weight("what a _grump_") == weight("2grumps") == weight("I will _destroy_ you") == 1
     assert weight("never. grump") == 1  # a negation ends with its clause
 
 
