@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, embedding_dedup, html_text, lattice_lm, packing, secrets, simhash, token_counts
+from eventide.llm import decontamination, embedding_dedup, html_text, lattice_lm, packing, passage_dedup, secrets, simhash, source_divergence, token_counts
 from eventide.llm.common import fold
 from eventide.llm.quality import quality_model
 from eventide.llm.toxicity import toxicity_model
@@ -97,3 +97,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under models learned from nine tenths of them."""
     return lattice_lm.score_texts(table(spark, folder, "documents"), fold("doc_id", 10) == 0,
                                   os.path.join(tokenizer_dir(), "piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many go because an earlier passage of 20 words has them, and a digest of the rest."""
+    kept = passage_dedup.remove_repeats(table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0), lambda n, run: n + run["end"] - run["start"])
+    return kept.select("doc_id", "n_words", gone.cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.audit(table(spark, folder, "documents"))
