@@ -87,7 +87,7 @@ def packed_windows(docs: dict[tuple[int, int], np.ndarray], size: int, buckets:
 
 
 def later_places(rows: pd.DataFrame) -> pd.DataFrame:
-    """(doc, twin, starts): of the windows in one bucket, all that also start earlier."""
+    """(doc, twin, start): of the windows in one bucket, all that also start earlier."""
     keys = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2) for d in rows["docs"]])
     keys, rank = np.unique(keys, axis=0, return_inverse=True)
     counts = [np.frombuffer(c, np.uint32) for c in rows["counts"]]
@@ -104,9 +104,8 @@ def later_places(rows: pd.DataFrame) -> pd.DataFrame:
         earliest = np.repeat(np.minimum.reduceat(place, groups), np.diff(groups, append=len(window)))
         lost = np.concatenate([lost, place[place > earliest]])
     lost = np.sort(lost)
-    of, start = (lost >> np.uint64(32)).astype(np.int64), (lost & np.uint64(2**32 - 1)).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(of, prepend=-1))
-    return pd.DataFrame({"doc": keys[of[cuts], 0], "twin": keys[of[cuts], 1], "starts": np.split(start, cuts[1:]) if len(cuts) else []})
+    of = (lost >> np.uint64(32)).astype(np.int64)
+    return pd.DataFrame({"doc": keys[of, 0], "twin": keys[of, 1], "start": (lost & np.uint64(2**32 - 1)).astype(np.int32)})
 
 
 def merged(starts: np.ndarray, size: int) -> np.ndarray:
@@ -170,8 +169,8 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
         return pd.DataFrame([without(*row) for row in zip(texts, bounds)], columns=["n_words", "text"])
 
     repeats = (rows.select("doc", "twin", "text").mapInPandas(deal, "bucket long, docs binary, counts binary, places binary, windows binary")
-               .groupBy("bucket").applyInPandas(later_places, "doc long, twin long, starts array<int>"))
-    bounds = save(repeats.groupBy("doc", "twin").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+               .groupBy("bucket").applyInPandas(later_places, "doc long, twin long, start int"))
+    bounds = save(repeats.groupBy("doc", "twin").agg(F.collect_list("start").alias("starts"))
                   .select("doc", "twin", intervals("starts").alias("bounds")))
     bound = F.col("bounds")
     runs = F.transform(F.sequence(F.lit(0), F.size(bound) - 2, F.lit(2)), lambda i: F.struct(bound[i].alias("start"), bound[i + 1].alias("end")))
