@@ -5,7 +5,8 @@ Batch jobs read the logs under ``--input`` and replace the table at
 ``--side-output`` (default: the output path with a ``_side`` suffix).
 Stream jobs (``*_stream``) process what has landed under ``--input`` and
 keep their progress in ``--checkpoint``; rerun with the same locations they
-resume where they stopped. Streams that update one row per key replace ``--output``
+resume where they stopped. Streams over a sensor's earlier readings expect files to land in arrival
+order; ``allowed_lateness_stream`` and the pattern streams write late rows to ``--output`` + _late. Streams that update one row per key replace ``--output``
 with the current rows and keep their history beside the checkpoint. Connector jobs take their target through
 ``--servers`` (topic), ``--jdbc-url`` (database) or ``--client``
 (``module:factory`` returning a key-value or index client).
@@ -29,7 +30,7 @@ from eventide.sources import read_table, stream_table
 from eventide.sources.tables import read_text
 from eventide.sources.feed import split_feed
 from eventide.sources.topic import read_topic
-from eventide.streaming import jobs as sj, keyed as kj
+from eventide.streaming import jobs as sj, stateful
 from eventide.streaming.runner import run_available
 from eventide.streaming.sinks import UpsertTable
 
@@ -67,6 +68,18 @@ DIVERTED = {
     "rising_alert_global": (sensors.rising_alert_global, _all_readings),
 }
 
+# Streams whose results depend on a sensor's earlier readings: files must land in arrival order.
+IN_ORDER = {
+    "dedup_first_stream": stateful.first_per_group,
+    "jump_alert_stream": stateful.jump_alerts,
+    "running_stats_stream": stateful.running_stats,
+    "window_count_sliding_stream": stateful.sliding_counts,
+    "window_session_dynamic_stream": stateful.dynamic_sessions,
+    "allowed_lateness_stream": stateful.allowed_lateness,
+    "cep_next_stream": stateful.next_matches,
+    "cep_until_stream": stateful.until_matches,
+}
+
 # Jobs that hand the readings to another system.
 CONNECTORS = ("readings_to_topic", "readings_append_database", "latest_reading_per_sensor",
               "readings_index_by_sensor", "readings_partition_writer")
@@ -143,9 +156,8 @@ def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: st
         return
     starts = {
         "order_reconcile_stream": lambda: sj.reconcile_stream(s("order_log"), s("receipt_log"), args.output, ck),
-        "dedup_first_stream": lambda: kj.first_per_group(s("sensor_readings"), args.output, ck),
-        "jump_alert_stream": lambda: kj.jump_alerts(s("sensor_readings"), args.output, ck),
-        "running_stats_stream": lambda: kj.running_stats(s("sensor_readings"), args.output, ck),
+        **{name: lambda job=job: job(s("sensor_readings"), args.output, ck) for name, job in IN_ORDER.items()},
+        "order_match_once_stream": lambda: stateful.match_once(s("order_log"), s("receipt_log"), args.output, ck),
         "rising_alert_stream": lambda: sj.rising_alerts(s("sensor_readings"), args.output, ck),
         "sensor_window_counts_stream": lambda: sj.window_counts(s("sensor_readings"), args.output, ck),
         "cep_followed_by_stream": lambda: sj.followed_by_stream(s("sensor_readings"), args.output, ck),

@@ -115,11 +115,20 @@ def remove_scratch(spark: SparkSession, within: str | None = None) -> None:
         _remove(spark, path)
 
 
-def folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders that match a path or glob on whatever file system it names."""
+def _matching(spark: SparkSession, pattern: str, folder: bool) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [f.getPath().toString() for f in found if f.isDirectory()]
+    return [f.getPath().toString() for f in found if f.isDirectory() == folder]
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path or glob on whatever file system it names."""
+    return _matching(spark, pattern, True)
+
+
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files that match a path or glob on whatever file system it names."""
+    return _matching(spark, pattern, False)
 
 
 def default_partitions(spark: SparkSession) -> int:

@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.config import scratch_path
+from eventide.functions import tumble_start
 from eventide.sources import read_table, stream_table
-from eventide.streaming import jobs as sj, keyed
-from eventide.streaming.replay import replay
+from eventide.streaming import jobs as sj, stateful
+from eventide.streaming.replay import replay, replay_together
 from eventide.streaming.runner import run_available
 from eventide.streaming.sinks import BatchTable, UpsertTable
 
@@ -70,31 +72,52 @@ def order_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("order_id", "tx_id").distinct()
 
 
-def _replayed(spark: SparkSession, folder: str, name: str, job, schema: str) -> DataFrame:
-    """Results of a per-key stream over the readings, fed in arrival order."""
+def _replayed(spark: SparkSession, folder: str, name: str, job) -> DataFrame:
+    """Results of a per-key stream over the readings, fed in arrival order and stopped once on the way."""
     root = scratch_path(spark, name)
     out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
     replay(read_table(spark, folder, "sensor_readings"), os.path.join(root, "landing"),
-           lambda readings: job(readings, out, ck))
-    return BatchTable(out).read_all(spark, schema)
+           lambda readings: job(readings, out, ck), slices=2)
+    return spark.read.parquet(out)
 
 
 def dedup_first_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The first reading of each sensor and level, emitted when it arrives."""
-    return _replayed(spark, folder, "dedup_first_stream", keyed.first_per_group,
-                     "sensor_id string, ts bigint, vc int, seq bigint")
+    return _replayed(spark, folder, "dedup_first_stream", stateful.first_per_group)
 
 
 def jump_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Level jumps of more than 10, against the last level kept per sensor."""
-    return _replayed(spark, folder, "jump_alert_stream", keyed.jump_alerts,
-                     "seq bigint, sensor_id string, vc int, prev_vc int")
+    return _replayed(spark, folder, "jump_alert_stream", stateful.jump_alerts)
 
 
 def running_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Level sum, mean and three highest levels of the sensor after every reading."""
-    return _replayed(spark, folder, "running_stats_stream", keyed.running_stats,
-                     "seq bigint, sensor_id string, vc_sum bigint, vc_avg double, top3 array<int>")
+    return _replayed(spark, folder, "running_stats_stream", stateful.running_stats)
+
+
+def window_count_sliding_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """At every second reading of a sensor, the sum of its last five."""
+    return _replayed(spark, folder, "window_count_sliding_stream", stateful.sliding_counts)
+
+
+def late_side_output_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that arrive after their window's allowed lateness; all others go on to the window counts."""
+    root = scratch_path(spark, "late_side_output_stream")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    replay(read_table(spark, folder, "sensor_readings"), os.path.join(root, "landing"),
+           lambda readings: stateful.allowed_lateness(readings, out, ck), slices=2)
+    late = BatchTable(f"{out}_late").read_all(spark)
+    return late.select("seq", "sensor_id", "ts", tumble_start(F.col("ts"), 5000).alias("window_start"))
+
+
+def order_match_once_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and receipts matched one to one, over a waiting place per transaction."""
+    root = scratch_path(spark, "order_match_once_stream")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    logs = [read_table(spark, folder, name) for name in ("order_log", "receipt_log")]
+    replay_together(logs, os.path.join(root, "landing"), lambda orders, receipts: stateful.match_once(orders, receipts, out, ck), slices=2)
+    return spark.read.parquet(out)
 
 
 def sensor_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

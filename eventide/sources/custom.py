@@ -9,9 +9,11 @@ the running tasks - and a restart resumes from the checkpointed offset.
 
 from __future__ import annotations
 
-import os
+import re
 from dataclasses import dataclass
 
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -25,31 +27,34 @@ COLUMNS = ["sensor_id", "ts", "vc", "seq"]
 
 @dataclass
 class Fragment(InputPartition):
-    path: str
+    source: str
+    file: str
     row_group: int
 
 
-def _files(path: str) -> list[str]:
-    files = []
-    if os.path.isdir(path):
-        for root, _, names in os.walk(path):
-            files += [os.path.join(root, n) for n in sorted(names) if n.endswith(".parquet")]
-    else:
-        files = [path]
-    return sorted(files)
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path or URI names, and the path on it."""
+    return fs.FileSystem.from_uri(path) if re.match(r"[A-Za-z][\w+.-]+:/", path) else (fs.LocalFileSystem(), path)
 
 
-def _row_groups(path: str) -> list[Fragment]:
-    import pyarrow.parquet as pq
+def _files(source: str) -> list[str]:
+    store, path = _store(source)
+    if store.get_file_info(path).type != fs.FileType.Directory:
+        return [path]
+    found = store.get_file_info(fs.FileSelector(path, recursive=True))
+    return sorted(f.path for f in found if f.is_file and f.path.endswith(".parquet"))
 
-    return [Fragment(path, group) for group in range(pq.ParquetFile(path).metadata.num_row_groups)]
 
+def _opened(source: str, file: str) -> pq.ParquetFile:
+    return pq.ParquetFile(_store(source)[0].open_input_file(file))
 
-def _read_fragment(frag: Fragment):
-    import pyarrow.parquet as pq
 
-    table = pq.ParquetFile(frag.path).read_row_group(frag.row_group, columns=COLUMNS)
-    yield from table.to_batches()
+def _row_groups(source: str, file: str) -> list[Fragment]:
+    return [Fragment(source, file, group) for group in range(_opened(source, file).metadata.num_row_groups)]
+
+
+def _read_fragment(part: Fragment):
+    yield from _opened(part.source, part.file).read_row_group(part.row_group, columns=COLUMNS).to_batches()
 
 
 class _Reader(DataSourceReader):
@@ -57,7 +62,7 @@ class _Reader(DataSourceReader):
         self.path = path
 
     def partitions(self):
-        return [f for path in _files(self.path) for f in _row_groups(path)]
+        return [part for file in _files(self.path) for part in _row_groups(self.path, file)]
 
     def read(self, partition):
         yield from _read_fragment(partition)
@@ -76,7 +81,7 @@ class _StreamReader(DataSourceStreamReader):
 
     def partitions(self, start, end):
         read = set(start["files"])
-        return [f for path in end["files"] if path not in read for f in _row_groups(path)]
+        return [part for file in end["files"] if file not in read for part in _row_groups(self.path, file)]
 
     def read(self, partition):
         yield from _read_fragment(partition)

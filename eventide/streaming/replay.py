@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,23 @@ def replay(log: DataFrame, landing: str, start: Callable[[DataFrame], StreamingQ
     with the size of the log: a stream's working set is one part. Rows equal in ``order``
     share a part; rows without it come first.
     """
-    spark = log.sparkSession
-    cuts = log.approxQuantile(order, [i / slices for i in range(1, slices)], 0.01) if slices > 1 else []
+    replay_together([log], landing, start, order, slices)
+
+
+def replay_together(logs: Sequence[DataFrame], landing: str, start: Callable[..., StreamingQuery], order: str = "ts", slices: int = 3) -> None:
+    """``replay`` for several logs at once: parts are cut at the same places of ``order``, and ``start`` takes one stream for each log."""
+    spark, at = logs[0].sparkSession, F.col(order)
+    places = reduce(DataFrame.unionAll, [log.select(at) for log in logs])
+    cuts = places.approxQuantile(order, [i / slices for i in range(1, slices)], 0.01) if slices > 1 else []
     bounds = [None, *sorted({int(c) for c in cuts}), None]
-    at = F.col(order)
     for low, high in zip(bounds, bounds[1:]):
-        part = log
-        if low is not None:
-            part = part.where(at > low)
-        if high is not None:
-            part = part.where((at <= high) | at.isNull() if low is None else at <= high)
-        part.write.mode("append").parquet(landing)
-        run_available(start(spark.readStream.schema(log.schema).parquet(landing)))
+        streams = []
+        for number, log in enumerate(logs):
+            part, path = log, f"{landing}/{number}"
+            if low is not None:
+                part = part.where(at > low)
+            if high is not None:
+                part = part.where((at <= high) | at.isNull() if low is None else at <= high)
+            part.write.mode("append").parquet(path)
+            streams.append(spark.readStream.schema(log.schema).parquet(path))
+        run_available(start(*streams))

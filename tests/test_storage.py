@@ -40,6 +40,21 @@ def test_custom_source_reads_files_that_sort_first_once(spark, tmp_path):
     assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3]
 
 
+def test_custom_source_reads_a_folder_table_by_uri(spark, tmp_path):
+    custom.register(spark)
+    uri = (tmp_path / "in.parquet").as_uri()
+    readings(spark, [("s", 1, 1, n) for n in range(5)]).repartition(3).write.parquet(uri)
+    assert sorted(r.seq for r in spark.read.format("sensor_readings").load(uri).collect()) == list(range(5))
+
+
+def test_upsert_table_skips_a_batch_that_was_not_finished(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ["k"])
+    table.write(spark.createDataFrame([("a", 1)], "k string, v int"), 0)
+    table.write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    (tmp_path / "t" / "batch_id=1" / "_SUCCESS").unlink()
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 1)]
+
+
 def test_arrival_time_of_large_stamps(spark):
     got = readings(spark, [("s", 1, 1, 170951040000099990)]).select(arrival_ms().alias("a")).first().a
     assert got == 1709510400000
