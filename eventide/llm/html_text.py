@@ -29,15 +29,18 @@ SPREAD = 64  # partial wrappers of a template are merged in this many groups fir
 SEEN = 5  # pages on which a text must be the same to count as part of the template
 LINKED = 0.8  # share of link text from which a slot is a menu
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[/!?][^>]*>|([^<]+|<)", re.S | re.I)
+DEPTH = 100  # nested elements that a path names; what lies deeper belongs to the last of them
+TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
+# Quotes count only after an equals sign, so a stray one does not swallow the end of its tag.
+ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+)>""")
+HIDDEN = frozenset("script style noscript template svg iframe select textarea button".split())  # elements without text of the page
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Tags that begin and end a block of text; all others are part of the running text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre section summary table
 tbody td tfoot th thead title tr ul""".split())
 SECTIONS = frozenset("article aside body div footer form header html main nav section".split())  # those that lay out a page
+LISTS = frozenset("dl menu ol ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends the open elements named here, up to the nearest of the second list.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"),
@@ -79,12 +82,54 @@ def element_name(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words - {""})])
 
 
+def tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """(tag, whether it is an end tag, attributes, "") or ("", False, "", text), in page order, without comments and hidden elements.
+
+    Takes time in proportion to the page, however broken it is: a search that finds nothing is not repeated.
+    """
+    at, size, quoted, unclosed = 0, len(html), True, set()
+    last = html.rfind(">")
+    while at < size:
+        start = html.find("<", at)
+        if start < 0:
+            start = size
+        if start > at:
+            yield "", False, "", html[at:start]
+        at = start
+        tag = TAG.match(html, at)
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            at = end + 3 if end >= 0 else size
+        elif not tag and html[at + 1:at + 2] not in ("/", "!", "?"):
+            yield "", False, "", html[at:at + 1]
+            at += 1
+        elif at > last:
+            return  # the page ends inside this tag
+        elif not tag:
+            at = html.find(">", at) + 1
+        else:
+            found = ATTRIBUTES.match(html, tag.end()) if quoted else None
+            quoted = found is not None
+            at = found.end() if found else html.find(">", at) + 1
+            name, attributes = tag[2].lower(), html[tag.end():at - 1]
+            if name not in HIDDEN:
+                yield name, bool(tag[1]), attributes, ""
+            elif not tag[1] and not attributes.endswith("/") and name not in unclosed:
+                end = re.compile(rf"</{name}\b[^>]*>?", re.I | re.A).search(html, at)
+                if end:
+                    at = end.end()
+                elif name in ("script", "style"):
+                    return
+                else:
+                    unclosed.add(name)
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(path of element names, text, characters of it in links) for every block of text, in page order.
 
     Runs on malformed pages: missing and stray end tags only shift where a block ends.
     """
-    path, text, links, in_link = [], [], 0, False
+    path, text, links, in_link, deeper = [], [], 0, False, 0
 
     def ended() -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal text, links
@@ -92,35 +137,39 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         text, links = [], 0
         return [(tuple(path), whole, min(size, len(whole)))] if whole else []
 
-    for token in TOKEN.finditer(html):
-        if token[5] is not None:
-            text.append(token[5])
-            links += len(token[5].strip()) if in_link else 0
-        elif token[3]:
-            tag = token[3].lower()
-            if tag == "a":
-                in_link = not token[2]
-            elif tag == "br":
-                text.append(" ")
-            elif tag in BLOCKS:
-                yield from ended()
-                tags = [name.split(".", 1)[0] for name in path]
-                if token[2]:
-                    if tag in tags:
-                        del path[len(tags) - 1 - tags[::-1].index(tag):]
-                    continue
-                if "p" in tags[-1:] or tags[-1:] and tags[-1] in HEADINGS:
-                    path.pop()
-                    tags.pop()
-                closed, within = (x.split() for x in ENDS.get(tag, ("", "")))
-                for at in range(len(tags) - 1, -1, -1):
-                    if tags[at] in within:
-                        break
-                    if tags[at] in closed:
-                        del path[at:]
-                        break
-                if tag != "hr" and not token[4].endswith("/"):
-                    path.append(element_name(tag, token[4]))
+    for tag, closing, attributes, said in tokens(html):
+        if not tag:
+            text.append(said)
+            links += len(said.strip()) if in_link else 0
+        elif tag == "a":
+            in_link = not closing
+        elif tag == "br":
+            text.append(" ")
+        elif tag in BLOCKS:
+            yield from ended()
+            if deeper and closing:
+                deeper -= 1
+                continue
+            tags = [name.split(".", 1)[0] for name in path]
+            if closing:
+                if tag in tags:
+                    del path[len(tags) - 1 - tags[::-1].index(tag):]
+                continue
+            if "p" in tags[-1:] or tags[-1:] and tags[-1] in HEADINGS:
+                path.pop()
+                tags.pop()
+            closed, within = (x.split() for x in ENDS.get(tag, ("", "")))
+            for at in range(len(tags) - 1, -1, -1):
+                if tags[at] in within:
+                    break
+                if tags[at] in closed:
+                    del path[at:]
+                    break
+            if tag != "hr" and not attributes.endswith("/"):
+                if len(path) < DEPTH:
+                    path.append(element_name(tag, attributes))
+                else:
+                    deeper += 1
     yield from ended()
 
 
@@ -216,11 +265,17 @@ def template(paths: Iterable[tuple[str, ...]]) -> int:
 
 
 def marked(path: tuple[str, ...]) -> set[tuple[str, ...]]:
-    """Elements of a path, each as the path to it, with a furniture word; an article's header keeps its headings."""
+    """Elements of a path, each as the path to it, with a furniture word.
+
+    Inside an article only boxes can be furniture, and lists that have no other name; its text and tables stay
+    whatever their class, and its header keeps its headings.
+    """
     inside, found = False, set()
     for at, name in enumerate(path):
-        marks = words_of(name)
-        heading = name.split(".", 1)[0] in HEADINGS
+        marks, tag = words_of(name), name.split(".", 1)[0]
+        heading = tag in HEADINGS
+        if inside and tag not in SECTIONS and tag not in NEVER and not (tag in LISTS and marks - {tag} <= FURNITURE):
+            continue
         if marks & FURNITURE and not (inside and (heading or marks & FURNITURE == {"header"} and path[-1].split(".", 1)[0] in HEADINGS)):
             found.add(path[:at + 1])
         inside = inside or bool(marks & ARTICLE)
