@@ -40,7 +40,7 @@ BATCH = {
         "page_views_hourly", "unique_visitors_hourly", "unique_visitors_hourly_approx", "marketing_by_channel",
         "marketing_by_behavior", "ad_clicks_by_province", "top3_ads_per_province",
         "marketing_by_channel_running", "ad_clicks_by_province_running", "hot_items")},
-    "daily_platform_report": reports.daily_platform_report,
+    **{n: getattr(reports, n) for n in ("daily_platform_report", "ad_purchase_attribution", "purchase_funnel", "visitor_retention")},
     **{n: getattr(orders, n) for n in ("order_reconcile", "order_match_once", "order_unmatched", "order_timeouts", "connect_streams")},
     **{n: getattr(sensors, n) for n in (
         "map_project", "filter_rows", "processing_time", "partition_by_key", "partition_random",
@@ -157,6 +157,7 @@ def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: st
     starts = {
         "order_reconcile_stream": lambda: sj.reconcile_stream(s("order_log"), s("receipt_log"), args.output, ck),
         **{name: lambda job=job: job(s("sensor_readings"), args.output, ck) for name, job in IN_ORDER.items()},
+        "order_unmatched_stream": lambda: stateful.unmatched(s("order_log"), s("receipt_log"), args.output, ck),
         "order_match_once_stream": lambda: stateful.match_once(s("order_log"), s("receipt_log"), args.output, ck),
         "rising_alert_stream": lambda: sj.rising_alerts(s("sensor_readings"), args.output, ck),
         "sensor_window_counts_stream": lambda: sj.window_counts(s("sensor_readings"), args.output, ck),

@@ -120,6 +120,39 @@ def order_match_once_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# Neighbouring arrivals of a sensor more than a minute apart, and sensors whose last one is that long before the log's end.
+SENSOR_OUTAGES_SQL = """
+WITH r AS (SELECT sensor_id, seq // 100000 AS a, lead(seq // 100000) OVER (PARTITION BY sensor_id ORDER BY seq) AS b,
+             max(seq // 100000) OVER () AS m FROM sensor_readings)
+SELECT sensor_id, a AS last_seen, a + 60000 AS alert_ts, b AS back_at FROM r WHERE coalesce(b, m) - a > 60000
+"""
+
+ORDER_UNMATCHED_STREAM_SQL = """
+WITH r AS (SELECT DISTINCT 'order' AS side, tx_id, order_id, ts FROM order_log WHERE event_type = 'pay' AND tx_id <> ''
+           UNION SELECT 'receipt', tx_id, NULL, ts FROM receipt_log WHERE tx_id <> ''),
+m AS (SELECT greatest((SELECT max(ts) FROM order_log), (SELECT max(ts) FROM receipt_log)) AS m)
+SELECT r.* FROM r, m WHERE m > ts + 3600 AND NOT EXISTS (
+  SELECT 1 FROM r o WHERE o.tx_id = r.tx_id AND o.side <> r.side AND o.ts BETWEEN r.ts - 3600 AND r.ts + 3600)
+"""
+
+
+def sensor_outages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of more than a minute, and when the sensor came back."""
+    root = scratch_path(spark, "sensor_outages_stream")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    replay(read_table(spark, folder, "sensor_readings"), os.path.join(root, "landing"), lambda readings: stateful.outages(readings, out, ck), slices=2)
+    return UpsertTable(out, ["sensor_id", "last_seen"]).read(spark)
+
+
+def order_unmatched_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and receipts without a counterpart within an hour, reported once the hour is over."""
+    root = scratch_path(spark, "order_unmatched_stream")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    logs = [read_table(spark, folder, name) for name in ("order_log", "receipt_log")]
+    replay_together(logs, os.path.join(root, "landing"), lambda orders, receipts: stateful.unmatched(orders, receipts, out, ck), slices=2)
+    return spark.read.parquet(out)
+
+
 def sensor_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "sensor_feed_ingest_stream")
     good, bad = os.path.join(root, "readings"), os.path.join(root, "quarantine")

@@ -98,14 +98,17 @@ def state_settings(spark: SparkSession) -> Iterator[None]:
             environment["PYTHONPATH"] = search
 
 
-def run_fold(rows: DataFrame, keys: list[str], order: list[str], fold: Fold, state: str, schema: str, out: str, checkpoint: str,
-             timers: bool = False, trigger: dict | None = None) -> StreamingQuery:
-    """Start a stream that appends a fold's results to ``out``. With ``timers``, ``rows`` must have a watermark."""
+def run_fold(rows: DataFrame, keys: list[str], order: list[str], fold: Fold, state: str, schema: str,
+             out: str | Callable[[DataFrame, int], None], checkpoint: str, timers: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream that appends a fold's results to ``out``, or hands each batch of them to it.
+
+    With ``timers``, ``rows`` must have a watermark on event_time.
+    """
     processor = PerKey(state, fold, [c for c in rows.columns if c != "event_time"], order)
     with state_settings(rows.sparkSession):
         found = rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "eventTime" if timers else "none")
-        return found.writeStream.option("checkpointLocation", checkpoint).trigger(
-            **(trigger or {"availableNow": True})).format("parquet").start(out)
+        query = found.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+        return query.foreachBatch(out).start() if callable(out) else query.format("parquet").start(out)
 
 
 def jump_alerts(readings: DataFrame, out: str, checkpoint: str, threshold: int = 10, **kw) -> StreamingQuery:
@@ -350,3 +353,56 @@ def dynamic_sessions(readings: DataFrame, out: str, checkpoint: str, **kw) -> St
         "event_time", event_time("at")).withWatermark("event_time", "1 millisecond")
     return run_fold(rows, ["sensor_id"], ["seq"], fold, "begin long, end long, count long, total long",
                     "sensor_id string, window_start long, window_end long, cnt long, vc_sum long", out, checkpoint, timers=True, **kw)
+
+
+def outages(readings: DataFrame, out: str, checkpoint: str, silence: int = 60_000, trigger: dict | None = None) -> StreamingQuery:
+    """Sensors silent for more than ``silence`` ms of arrival time: one timer per sensor, set anew by every reading.
+
+    An outage is reported while the sensor is still silent, and gets ``back_at`` once it reports again:
+    ``out`` is an upsert table by sensor_id and last_seen.
+    """
+    def fold(key, state, rows, passed):
+        last, reported = state or (None, False)
+        times = [t for t in [last] if t is not None] + rows["at"].tolist()
+        found = [(key[0], a, a + silence, b) for a, b in zip(times, times[1:]) if b - a > silence]
+        reported = reported and len(times) == 1
+        last = times[-1]
+        if not reported and passed >= last + silence:
+            found.append((key[0], last, last + silence, None))
+            reported = True
+        frame = pd.DataFrame(found, columns=["sensor_id", "last_seen", "alert_ts", "back_at"]).astype({"back_at": "Int64"})
+        return frame, (last, reported), None if reported else last + silence
+
+    rows = readings.select("sensor_id", "seq", arrival_ms("seq").alias("at")).withColumn(
+        "event_time", event_time("at")).withWatermark("event_time", "1 millisecond")
+    table = UpsertTable(out, ["sensor_id", "last_seen"])
+    return run_fold(rows, ["sensor_id"], ["seq"], fold, "last long, reported boolean",
+                    "sensor_id string, last_seen long, alert_ts long, back_at long", table.write, checkpoint, timers=True, trigger=trigger)
+
+
+def unmatched(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, within: int = 3600, **kw) -> StreamingQuery:
+    """Payments without a receipt and receipts without a payment, reported once no counterpart within ``within`` seconds can come.
+
+    Repeats add nothing, and a row is forgotten when its time is over.
+    """
+    def fold(key, state, rows, passed):
+        held = {tuple(r[:3]): r[3] for r in zip(*state)} if state else {}
+        for row in zip(rows["side"].tolist(), rows["order_id"].tolist(), rows["ts"].tolist()):
+            near = [other for other in held if other[0] != row[0] and abs(other[2] - row[2]) <= within]
+            held[row] = held.get(row, False) or bool(near)
+            held |= dict.fromkeys(near, True)
+        over = [row for row in held if (row[2] + within) * 1000 < passed]
+        found = [("receipt" if side else "order", key[0], None if order == MISSING else order, ts) for side, order, ts in over if not held[side, order, ts]]
+        left = [(*row, paired) for row, paired in held.items() if row not in over]
+        frame = pd.DataFrame(found, columns=["side", "tx_id", "order_id", "ts"]).astype({"order_id": "Int64"})
+        return frame, tuple(map(list, zip(*left))) or None, min(r[2] for r in left) * 1000 + within * 1000 + 1 if left else None
+
+    missing, none = F.lit(MISSING).cast("long"), F.array().cast("array<int>")
+    both = (orders.select("tx_id", F.when((F.col("event_type") == "pay") & (F.col("tx_id") != ""), F.array(F.lit(0))).otherwise(none).alias("sides"),
+                          F.coalesce("order_id", missing).alias("order_id"), "ts")
+            .unionAll(receipts.select("tx_id", F.when(F.col("tx_id") != "", F.array(F.lit(1))).otherwise(none), missing, "ts")))
+    # Every row moves the time on. Those of neither side go only after the watermark has seen them: a filter would run before it.
+    rows = both.withColumn("event_time", event_time("ts", "s")).withWatermark("event_time", "1 millisecond").select(
+        "tx_id", F.explode("sides").alias("side"), "order_id", "ts", "event_time")
+    return run_fold(rows, ["tx_id"], ["ts"], fold, "side array<int>, order_id array<long>, ts array<long>, paired array<boolean>",
+                    "side string, tx_id string, order_id long, ts long", out, checkpoint, timers=True, **kw)
