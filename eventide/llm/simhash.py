@@ -1,6 +1,6 @@
 """Near duplicates by SimHash: 64-bit fingerprints, searched with a vantage-point tree.
 
-The top of the tree is fitted on a bounded sample and sent to the tasks. Every
+The tree is fitted on a small sample (a few fingerprints a leaf) and sent to the tasks. Every
 fingerprint goes to its own leaf and, where it lies within the search radius of
 a boundary, to the leaf on the other side, so each pair within the radius meets
 in at least one leaf. Leaves compare exactly.
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from eventide.llm.common import ASCII_LOWER, hashed_sample, save
 from eventide.llm.components import connected, local_components
 
-LEAF = 4096  # fingerprints that one leaf task compares with each other
-SAMPLE = 100_000  # fingerprints the tree is fitted on, or all if fewer
+LEAF = 2**20  # fingerprints that one leaf task compares with each other, at most
+SMALL = 2**15  # fingerprints from which a leaf is worth dividing to keep more tasks busy
+SEEN, SAMPLE = 32, 2**16  # fingerprints a leaf that the tree is fitted on, and how many at least
 PIECE = 65_536  # shingles turned into bits at once
 
 
@@ -60,7 +61,12 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-def fit_tree(sample: np.ndarray, total: int, radius: int, leaf: int = LEAF) -> list[tuple]:
+def leaf_size(total: int) -> int:
+    """Fingerprints a leaf holds: few leaves mean few boundaries and few copies, but 64 keep a cluster busy."""
+    return min(LEAF, max(SMALL, total // 64))
+
+
+def fit_tree(sample: np.ndarray, total: int, radius: int, leaf: int) -> list[tuple]:
     """Nodes of a vantage-point tree over ``total`` fingerprints, judged by ``sample``.
 
     A node is (vantage, limit, near child, far child) or a leaf (parts,): members
@@ -113,11 +119,23 @@ def route(nodes: list[tuple], radius: int, prints: np.ndarray) -> Iterator[tuple
             yield (at * 2**40 + low * 2**20 + high), members
 
 
-def near_pairs(prints: np.ndarray, radius: int, rows: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of fingerprints within ``radius`` bits, a band of rows at a time."""
-    for at in range(0, len(prints), rows):
-        a, b = np.nonzero(distance(prints[at:at + rows, None], prints[None, at:]) <= radius)
-        yield a[a < b] + at, b[a < b] + at
+def near_pairs(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of fingerprints within ``radius`` bits, some of them more than once.
+
+    Of ``radius + 1`` blocks of bits such a pair shares one, so only fingerprints with
+    an equal block are compared: neighbours in its order, then those two places apart, and so on.
+    """
+    cuts = [64 * n // (radius + 1) for n in range(radius + 2)]
+    for low, high in zip(cuts, cuts[1:]):
+        block = prints << np.uint64(64 - high) >> np.uint64(64 - high + low)
+        order = np.argsort(block, kind="stable")
+        block, ordered = block[order], prints[order]
+        at, apart = np.arange(len(prints)), 1
+        while len(at := at[at + apart < len(prints)]) and len(at := at[block[at] == block[at + apart]]):
+            near = at[distance(ordered[at], ordered[at + apart]) <= radius]
+            if len(near):
+                yield order[near], order[near + apart]
+            apart += 1
 
 
 def link_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
@@ -127,8 +145,9 @@ def link_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
     local component, never all its pairs.
     """
     total = prints.count()
-    sample = hashed_sample(prints.select("fp"), F.col("fp"), total, SAMPLE).toPandas()["fp"].to_numpy(np.int64)
-    nodes = fit_tree(np.sort(sample.view(np.uint64)), total, radius)
+    leaf = leaf_size(total)
+    sample = hashed_sample(prints.select("fp"), F.col("fp"), total, max(SAMPLE, SEEN * total // leaf)).toPandas()["fp"].to_numpy(np.int64)
+    nodes = fit_tree(np.sort(sample.view(np.uint64)), total, radius, leaf)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

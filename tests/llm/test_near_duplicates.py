@@ -94,3 +94,22 @@ def test_embeddings_match_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
     assert all(r.kept == (r.vec_id == r.component_id) for r in got) and sum(n for n, _ in expected.values()) > 100
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_near_pairs_equal_all_pairs_compared():
+    """Made-up fingerprints: clusters a few bits wide, and strangers."""
+    draw = np.random.default_rng(4)
+    cores = draw.integers(0, 2**64, 12, dtype=np.uint64)
+    flips = np.uint64(1) << draw.integers(0, 64, (60, 12)).astype(np.uint64)
+    prints = np.unique(np.concatenate([(cores ^ flips).ravel(), draw.integers(0, 2**64, 300, dtype=np.uint64)]))
+    found = {tuple(sorted(pair)) for a, b in simhash.near_pairs(prints, 2) for pair in zip(a.tolist(), b.tolist())}
+    a, b = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None]) <= 2)
+    assert found == {pair for pair in zip(a.tolist(), b.tolist()) if pair[0] < pair[1]}
+
+
+def test_copies_of_a_fingerprint_stay_few_in_a_large_table():
+    draw = np.random.default_rng(5)
+    total = 10**8
+    nodes = simhash.fit_tree(np.sort(draw.integers(0, 2**64, simhash.SAMPLE, dtype=np.uint64)), total, 2, simhash.leaf_size(total))
+    some = draw.integers(0, 2**64, 5000, dtype=np.uint64)
+    assert sum(len(members) for _, members in simhash.route(nodes, 2, some)) < 10 * len(some)
