@@ -22,7 +22,7 @@ from eventide.llm.common import save
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE = 2**22  # bytes of a text split into words at once
-BLOCK = 4_000_000  # words whose windows a task compares before it hands them on
+BLOCK = 2_500_000  # words whose windows a task compares before it hands them on
 BUCKET_BYTES = 24 * 2**20  # text whose windows one group holds, on average
 # Multipliers of the two rolling hashes: one is compared, the other picks the bucket.
 COMPARED, DEALT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -56,17 +56,20 @@ def rolling(hashes: np.ndarray, size: int, base: np.uint64) -> np.ndarray:
 def packed_windows(docs: dict[tuple[int, int], np.ndarray], size: int, buckets: int) -> pd.DataFrame:
     """One row per bucket with the windows of a block of documents, and one with those known to be repeats.
 
-    ``docs`` maps (document, twin) to its word hashes. A row lists documents, how many
+    ``docs`` maps (document, twin) to its word hashes, at least ``size``, and is emptied to free memory. A row lists documents, how many
     places each has, the places, and their hashes (none for known repeats).
     """
     keys = np.array(sorted(docs), np.int64)
     lengths = np.array([len(docs[tuple(key)]) for key in keys.tolist()])
     hashes = np.concatenate([docs[tuple(key)] for key in keys.tolist()])
-    of = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)[:len(hashes) - size + 1]
-    start = np.arange(len(of)) - (np.cumsum(lengths) - lengths)[of]
-    whole = np.flatnonzero(start <= lengths[of] - size)
-    of, start = of[whole], start[whole].astype(np.uint32)
-    window, bucket = rolling(hashes, size, COMPARED)[whole], (rolling(hashes, size, DEALT)[whole] >> np.uint64(20)) % np.uint64(buckets)
+    docs.clear()
+    whole = np.concatenate([np.arange(n) < n - size + 1 for n in lengths])
+    of = np.repeat(np.arange(len(keys), dtype=np.int32), lengths - size + 1)
+    start = np.concatenate([np.arange(n - size + 1, dtype=np.uint32) for n in lengths])
+    whole = whole[:len(hashes) - size + 1]
+    bucket = ((rolling(hashes, size, DEALT)[whole] >> np.uint64(20)) % np.uint64(buckets)).astype(np.uint32)
+    window = rolling(hashes, size, COMPARED)[whole]
+    del hashes, whole
     first = np.zeros(len(window), bool)
     first[np.unique(window, return_index=True)[1]] = True
 
