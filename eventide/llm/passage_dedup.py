@@ -22,7 +22,7 @@ from eventide.llm.common import save
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE = 2**22  # bytes of a text split into words at once
-BLOCK = 2_500_000  # words whose windows a task compares before it hands them on
+BLOCK = 1_500_000  # words whose windows a task compares before it hands them on
 BUCKET_BYTES = 24 * 2**20  # text whose windows one group holds, on average
 # Multipliers of the two rolling hashes: one is compared, the other picks the bucket.
 COMPARED, DEALT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -94,18 +94,26 @@ def later_places(rows: pd.DataFrame) -> pd.DataFrame:
     keys = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2) for d in rows["docs"]])
     keys, rank = np.unique(keys, axis=0, return_inverse=True)
     counts = [np.frombuffer(c, np.uint32) for c in rows["counts"]]
-    widths = [len(p) // int(c.sum()) for p, c in zip(rows["places"], counts)]
-    start = np.concatenate([np.frombuffer(p, f"u{w}").astype(np.uint64) for p, w in zip(rows["places"], widths)])
-    place = np.repeat(rank.reshape(-1).astype(np.uint64), np.concatenate(counts)) << np.uint64(32) | start
-    hashed = np.repeat([len(w) > 0 for w in rows["windows"]], [int(c.sum()) for c in counts])
+    place = np.repeat(rank.reshape(-1).astype(np.uint64) << np.uint64(32), np.concatenate(counts))
+    hashed, at = np.ones(len(place), bool), 0
+    for places, count, windows in zip(rows["places"], counts, rows["windows"]):
+        n = int(count.sum())
+        place[at:at + n] |= np.frombuffer(places, f"u{len(places) // n}")
+        hashed[at:at + n] = len(windows) > 0
+        at += n
     lost, place = place[~hashed], place[hashed]
     window = np.frombuffer(b"".join(rows["windows"]), np.uint64)
     if len(window):
-        order = np.argsort(window, kind="stable")
-        window, place = window[order], place[order]
+        order = np.argsort(window)
+        place, window = place[order], window[order]
+        del order
         groups = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
-        earliest = np.repeat(np.minimum.reduceat(place, groups), np.diff(groups, append=len(window)))
-        lost = np.concatenate([lost, place[place > earliest]])
+        sizes = np.diff(groups, append=len(window))
+        shared = np.repeat(sizes > 1, sizes)
+        place, sizes = place[shared], sizes[sizes > 1]
+        if len(place):
+            earliest = np.minimum.reduceat(place, np.cumsum(sizes) - sizes)
+            lost = np.concatenate([lost, place[place > np.repeat(earliest, sizes)]])
     lost = np.sort(lost)
     of = (lost >> np.uint64(32)).astype(np.int64)
     return pd.DataFrame({"doc": keys[of, 0], "twin": keys[of, 1], "start": (lost & np.uint64(2**32 - 1)).astype(np.int32)})
