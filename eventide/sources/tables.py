@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.config import folders
@@ -50,11 +50,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An unbounded stream of text lines from files landing under ``path`` (replayable)."""
-    reader = spark.readStream
+    """Lines of the text files that land under ``path``, as a stream: file_name (below ``path``), block, value.
+
+    Only a newline ends a line. Large files are split over tasks; ``block`` says where in the
+    file a line's split begins, from which ``number_lines`` finds line numbers in each micro-batch.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
+    root = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath().rstrip("/") + "/"
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring(full, F.locate(root, full) + len(root), F.length(full))
+    return reader.text(path).select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """(file_name, line_no, value) of a micro-batch of ``stream_lines``, whose files are all whole.
+
+    A split's lines have running row numbers, so only its first one and its size are
+    gathered, not the lines themselves.
+    """
+    rows = batch.withColumn("at", F.monotonically_increasing_id())
+    splits = rows.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n")
+    splits = splits.select("file_name", "block", (before - F.col("first") + 1).alias("shift"))
+    return rows.join(splits, ["file_name", "block"]).select("file_name", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "value")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions import arrival_ms, epoch, event_time, split_words
 from eventide.operators.reconcile import payments, receipts_with_id
 from eventide.sources.feed import parse_messages, split_feed
+from eventide.sources.tables import number_lines
 from eventide.streaming.sinks import BatchTable, UpsertTable
 
 
@@ -171,13 +172,14 @@ def followed_by_stream(readings: DataFrame, out: str, checkpoint: str, delay_ms:
 def ingest_feed(lines: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Parse and validate landed feed lines; append readings, quarantine the rest.
 
-    Both outputs are written per batch id, so a replayed batch replaces itself:
-    no line is lost or written twice across restarts.
+    ``lines`` has file_name, line_no and value, or comes from ``stream_lines``. Both outputs are
+    written per batch id, so a replayed batch replaces itself: no line is lost or written twice
+    across restarts.
     """
     good, bad = BatchTable(readings_out), BatchTable(quarantine_out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = (number_lines(df) if "block" in df.columns else df).persist()
         valid, invalid = split_feed(df)
         good.write(valid, batch_id)
         bad.write(invalid, batch_id)

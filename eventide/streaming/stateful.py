@@ -28,6 +28,8 @@ from eventide.config import scratch_scope
 from eventide.functions import arrival_ms, event_time, tumble_start
 from eventide.operators.reconcile import payments, receipts_with_id
 from eventide.plans import global_prefix_max
+from eventide.sinks.topic import alert_messages
+from eventide.streaming.jobs import ingest_feed
 from eventide.streaming.runner import run_available
 from eventide.streaming.sinks import BatchTable, UpsertTable
 
@@ -123,6 +125,28 @@ def jump_alerts(readings: DataFrame, out: str, checkpoint: str, threshold: int =
                     "seq long, sensor_id string, vc int, prev_vc int", out, checkpoint, **kw)
 
 
+def feed_alerts(lines: DataFrame, send: Callable[[DataFrame, int], None], store: str, checkpoint: str, threshold: int = 10,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Watch landed feed lines and publish a message for every level that differs from the sensor's last by more than ``threshold``.
+
+    Lines are taken in order of file name and line number, so files must land in order of their names. What has
+    landed is parsed first: readings and the quarantine of invalid lines are kept in ``store``. A sensor's
+    first level is compared with 0. ``send`` gets the messages (key, value) of a micro-batch with its number, and
+    the same ones under the same number if the batch is repeated after a failure.
+    """
+    def fold(key, state, rows, passed):
+        levels = rows["vc"].to_numpy("int64")
+        before = np.concatenate([[state[0] if state else 0], levels[:-1]])
+        return rows.assign(prev_vc=before)[np.abs(levels - before) > threshold], (int(levels[-1]),), None
+
+    spark, good = lines.sparkSession, f"{store}/readings"
+    run_available(ingest_feed(lines, good, f"{store}/quarantine", f"{checkpoint}_lines"))
+    schema = "file_name string, line_no int, sensor_id string, ts long, vc int"
+    readings = spark.readStream.schema(schema).parquet(f"{good}/batch_id=*")
+    return run_fold(readings, ["sensor_id"], ["file_name", "line_no"], fold, "vc int", f"{schema}, prev_vc int",
+                    lambda alerts, batch_id: send(alert_messages(alerts), batch_id), checkpoint, trigger=trigger)
+
+
 def running_highest(levels: np.ndarray, before: list[int], k: int) -> list[list[int]]:
     """After each level, the ``k`` highest so far, highest first, where ``before`` are the highest of earlier rows."""
     low, entering, columns = np.iinfo(np.int64).min, levels, []
