@@ -19,7 +19,7 @@ PASSAGE = 1000  # bytes of a passage, up to the next space
 PAIRS = 256  # buckets for pairs of neighbouring bytes
 SHAPES = 6  # further features of a passage
 TRAIN_DOCS = 3000  # labelled documents of either class to learn from, at most
-TRAIN_PASSAGES = 32  # passages of one document to learn from, evenly spread; scores use all
+TRAIN_PARTS = 64  # encodings held of one document to learn from; those of neighbouring passages are averaged beyond
 
 
 def passages(text: str | None) -> Iterator[bytes]:
@@ -46,6 +46,14 @@ def encode(passage: bytes) -> np.ndarray:
     return out
 
 
+def condensed(bag: np.ndarray, parts: int = TRAIN_PARTS) -> np.ndarray:
+    """The encodings of all passages in at most ``parts`` rows: each is the mean of an even run of neighbours."""
+    if len(bag) <= parts:
+        return bag
+    starts = np.arange(parts) * len(bag) // parts
+    return np.add.reduceat(bag, starts) / np.diff([*starts, len(bag)])[:, None]
+
+
 class AttentionModel:
     """Encoder, gated attention and output layer, trained together with Adam."""
 
@@ -114,9 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
     def coded(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            own = list(passages(text))
-            own = own if len(own) <= TRAIN_PASSAGES else [own[i * len(own) // TRAIN_PASSAGES] for i in range(TRAIN_PASSAGES)]
-            out.append(np.stack([encode(p) for p in own]).astype(np.float16).tobytes())
+            out.append(condensed(np.stack([encode(p) for p in passages(text)])).astype(np.float16).tobytes())
         return pd.Series(out)
 
     rows = labelled_sample(docs, labels, label, TRAIN_DOCS).select(coded("text").alias("bag"), "label", "weight").orderBy(F.xxhash64("bag")).toPandas()

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from eventide.llm.common import labelled_sample, logistic, save
 
 TRAIN_DOCS = 4000  # labelled documents of either class to learn from, at most
-STEMS = 4000  # most telling word beginnings that the insult stems are chosen from
 CHANCE = 100  # how much rarer than one in all candidates a stem's evidence must be by chance
 SHORTEST, LONGEST = 3, 12  # letters of a stem
 WORD = re.compile(r"[^\W\d_]+")
@@ -123,6 +122,13 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
     return toxic * np.log(part / rate) + clean * np.log((1 - part) / (1 - rate))
 
 
+def evidence_sql(rate: float) -> Column:
+    """``evidence`` of the columns toxic and clean, to choose stems before any of them leaves Spark."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    part = F.least(F.greatest(toxic / F.greatest(toxic + clean, F.lit(1.0)), F.lit(rate)), F.lit(1 - 1e-9))
+    return toxic * F.log(part / rate) + clean * F.log((1 - part) / (1 - rate))
+
+
 def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Word beginnings that tell label 1 from label 0, with weights from 0 to 1.
 
@@ -144,12 +150,11 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         return {}
     (n_clean, of_clean), (n_toxic, of_toxic) = size[0], size[1]  # rows of each class, and what a row of it counts
     rate = n_toxic * of_toxic / (n_clean * of_clean + n_toxic * of_toxic)
-    counts = (sample.mapInPandas(count, "stem string, clean long, toxic long").groupBy("stem").agg(
+    counts = save(sample.mapInPandas(count, "stem string, clean long, toxic long").groupBy("stem").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-        .select("stem", (F.col("clean") * of_clean).alias("clean"), (F.col("toxic") * of_toxic).alias("toxic")).where("toxic > 2 * clean")
-        .orderBy((F.col("toxic") - 2 * F.col("clean")).desc(), F.length("stem").desc(), "stem").limit(STEMS).toPandas())
-    toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
-    counts = counts[evidence(toxic, clean, rate) > np.log(CHANCE * max(1, len(counts)))].reset_index(drop=True)
+        .select("stem", (F.col("clean") * of_clean).alias("clean"), (F.col("toxic") * of_toxic).alias("toxic")).where("toxic > 2 * clean"))
+    beyond = float(np.log(CHANCE * max(1, counts.count())))
+    counts = counts.where(evidence_sql(rate) > beyond).orderBy((F.col("toxic") - 2 * F.col("clean")).desc(), F.length("stem").desc(), "stem").toPandas()
     place = {stem: i for i, stem in enumerate(counts["stem"])}
 
     @F.pandas_udf("array<int>")

@@ -78,3 +78,16 @@ def test_attention_gradients():
             down = loss()
             flat[i] += step
             assert np.reshape(gradient, -1)[i] == pytest.approx((up - down) / (2 * step), abs=1e-4)
+
+
+def test_no_passage_of_a_long_document_is_left_out_of_training():
+    bag = np.arange(12.0).reshape(6, 2)
+    assert (quality.condensed(bag, 6) == bag).all()
+    assert quality.condensed(bag, 4).tolist() == [[0, 1], [3, 4], [6, 7], [9, 10]]
+
+
+def test_evidence_is_the_same_in_and_outside_spark(spark):
+    rows = [(3.0, 0.0), (40.0, 7.5), (5.0, 90.0), (0.0, 0.0)]
+    got = spark.createDataFrame(rows, "toxic double, clean double").select(toxicity.evidence_sql(0.1)).collect()
+    toxic, clean = np.array(rows).T
+    assert [r[0] for r in got] == pytest.approx(toxicity.evidence(toxic, clean, 0.1).tolist())
