@@ -7,7 +7,9 @@ Stream jobs (``*_stream``) process what has landed under ``--input`` and
 keep their progress in ``--checkpoint``; rerun with the same locations they
 resume where they stopped. Streams over a sensor's earlier readings expect files to land in arrival
 order; ``allowed_lateness_stream`` and the pattern streams write late rows to ``--output`` + _late. Streams that update one row per key replace ``--output``
-with the current rows and keep their history beside the checkpoint. Connector jobs take their target through
+with the current rows and keep their history beside the checkpoint.
+``sensor_feed_alerts_stream`` watches text files under ``--input`` and publishes to topic
+``sensor_alerts``, or writes the messages to ``--output`` without ``--servers``. Connector jobs take their target through
 ``--servers`` (topic), ``--jdbc-url`` (database) or ``--client``
 (``module:factory`` returning a key-value or index client).
 """
@@ -27,12 +29,12 @@ from eventide.operators.reports import hourly_levels
 from eventide.sinks import database, keyed, topic
 from eventide.sinks.tables import write_table
 from eventide.sources import read_table, stream_table
-from eventide.sources.tables import read_text
+from eventide.sources.tables import read_text, stream_lines
 from eventide.sources.feed import split_feed
 from eventide.sources.topic import read_topic
 from eventide.streaming import jobs as sj, stateful
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import UpsertTable
+from eventide.streaming.sinks import BatchTable, UpsertTable
 
 BATCH = {
     **{n: getattr(traffic, n) for n in (
@@ -140,7 +142,7 @@ def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: st
         return stream_table(spark, args.input, name)
 
     upserts = {
-        "word_count_stream": (["word"], lambda: sj.word_counts(s("word_lines"))),
+        "word_count_stream": (["word"], lambda: sj.word_counts(stream_lines(spark, args.input) if args.text else s("word_lines"))),
         "ad_clicks_by_province_stream": (
             ["province", "ad_id"], lambda: sj.group_counts(s("ad_click_log"), "province", "ad_id")),
         "marketing_by_channel_stream": (
@@ -163,6 +165,11 @@ def run_stream(spark: SparkSession, job: str, args: argparse.Namespace, side: st
         "sensor_window_counts_stream": lambda: sj.window_counts(s("sensor_readings"), args.output, ck),
         "cep_followed_by_stream": lambda: sj.followed_by_stream(s("sensor_readings"), args.output, ck),
         "sensor_feed_ingest_stream": lambda: sj.ingest_feed(s("sensor_feed_lines"), args.output, side, ck),
+        "sensor_feed_alerts_stream": lambda: stateful.feed_alerts(
+            stream_lines(spark, args.input), lambda alerts, batch: topic.publish(alerts, args.servers, "sensor_alerts")
+            if args.servers else BatchTable(args.output).write(alerts, batch), side, ck),
+        "readings_partition_writer_stream": lambda: database.write_batches(
+            database.sensor_rows(s("sensor_readings")), _factory(args.client)(), ck),
         "sensor_topic_ingest": lambda: sj.ingest_messages(
             read_topic(spark, args.servers, "sensor"), args.output, side, ck),
     }
@@ -177,7 +184,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--input", required=True, help="folder holding the <table>.parquet logs")
     p.add_argument("--output", required=True)
     p.add_argument("--side-output")
-    p.add_argument("--text", action="store_true", help="word_count: the input folder holds text files")
+    p.add_argument("--text", action="store_true", help="word_count, word_count_stream: the input folder holds text files")
     p.add_argument("--checkpoint")
     p.add_argument("--servers", help="topic bootstrap servers")
     p.add_argument("--jdbc-url")

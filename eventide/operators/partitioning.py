@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.plans.ordered import bucket_keys
-
 PARTITION = "partition_no"
 
 
@@ -42,8 +40,5 @@ def partition_rescale(df: DataFrame, start: int = 2, target: int = 4) -> DataFra
     held = df.repartition(start)
     if target <= start:
         return _tag(held.coalesce(target))
-    share = F.pmod(F.xxhash64(*df.columns), F.ceil((F.lit(target) - F.col("_from")) / start))
-    key = F.element_at(F.array(*[F.lit(x) for x in bucket_keys(df.sparkSession, target)]),
-                       (F.col("_from") + start * share + 1).cast("int"))
-    return _tag(held.withColumn("_from", F.spark_partition_id()).withColumn("_to", key).repartition(
-        target, "_to").drop("_from", "_to"))
+    share = F.pmod(F.xxhash64(*df.columns), F.ceil((F.lit(target) - F.spark_partition_id()) / start))
+    return _tag(held.withColumn("_to", (F.spark_partition_id() + start * share).cast("int")).repartitionById(target, "_to").drop("_to"))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventide.operators import partitioning as P
 from tests.conftest import readings
 
@@ -37,6 +39,9 @@ def test_rescale_keeps_rows(spark):
     rows = out.collect()
     assert sorted(r.seq for r in rows) == list(range(400))
     assert {r.partition_no for r in rows} == {0, 1, 2, 3}
+    # Each partition spreads over its own share only: 0 over 0 and 2, 1 over 1 and 3.
+    held = {r.seq: r.part for r in _data(spark).repartition(2).withColumn("part", F.spark_partition_id()).collect()}
+    assert all(r.partition_no % 2 == held[r.seq] for r in rows)
     back = P.partition_rescale(out.drop("partition_no"), 4, 2).collect()
     assert sorted(r.seq for r in back) == list(range(400))
     assert {r.partition_no for r in back} == {0, 1}
