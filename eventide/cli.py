@@ -78,6 +78,8 @@ IN_ORDER = {
     "window_count_sliding_stream": stateful.sliding_counts,
     "window_session_dynamic_stream": stateful.dynamic_sessions,
     "allowed_lateness_stream": stateful.allowed_lateness,
+    "timer_event_stream": stateful.timers_after,
+    "timer_recurring_stream": stateful.heartbeats,
     "cep_next_stream": stateful.next_matches,
     "cep_until_stream": stateful.until_matches,
 }

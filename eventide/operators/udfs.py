@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
 from typing import Any, Protocol
 
 import numpy as np
@@ -255,27 +256,36 @@ def keyed_process(df: DataFrame, key: str, order: str, proc: KeyedProcess, schem
 
 
 class TimerAfterEach:
-    """Example keyed process: a per-key counter (state) and an event-time timer ``delay``
-    ms after each reading. Equal timers are one, even if armed again after firing. A timer fires when a later reading's time passes it; the
-    timers still pending at end of input fire then. One output row per firing."""
+    """Example keyed process: a per-key counter (state) and an event-time timer ``delay`` ms after each reading.
 
-    def __init__(self, delay: int = 5000) -> None:
-        self.delay = delay
+    A timer fires when a later reading's time passes it; those still waiting at end of input fire then.
+    One output row per firing. Equal timers are one, even if set again after firing: timers are
+    remembered until the latest reading is ``memory`` ms past them.
+    """
+
+    def __init__(self, delay: int = 5000, memory: int = 6 * 3_600_000) -> None:
+        self.delay, self.memory = delay, memory
 
     def init(self, key):
-        return {"count": 0, "pending": set(), "armed": set()}
+        return {"count": 0, "pending": [], "known": set(), "oldest": [], "latest": None}
 
     def process(self, key, state, rows):
         fired_ts, fired_at, counts = [], [], []
-        for ts in rows["ts"].to_numpy():
-            ts = int(ts)
+        pending, known, oldest = state["pending"], state["known"], state["oldest"]
+        for ts in rows["ts"].tolist():
             state["count"] += 1
-            due = sorted(t for t in state["pending"] if t <= ts)
-            state["pending"] = {t for t in state["pending"] if t > ts} | ({ts + self.delay} - state["armed"])
-            state["armed"].add(ts + self.delay)
-            fired_ts += due
-            fired_at += [ts] * len(due)
-            counts += [state["count"]] * len(due)
+            state["latest"] = ts if state["latest"] is None else max(ts, state["latest"])
+            while pending and pending[0] <= ts:
+                fired_ts.append(heappop(pending))
+                fired_at.append(ts)
+                counts.append(state["count"])
+            timer = ts + self.delay
+            if timer not in known:
+                known.add(timer)
+                heappush(pending, timer)
+                heappush(oldest, timer)
+            while oldest and oldest[0] < state["latest"] - self.memory:
+                known.discard(heappop(oldest))
         return self._rows(key, fired_ts, fired_at, counts), state
 
     def finish(self, key, state):

@@ -379,6 +379,40 @@ def dynamic_sessions(readings: DataFrame, out: str, checkpoint: str, **kw) -> St
                     "sensor_id string, window_start long, window_end long, cnt long, vc_sum long", out, checkpoint, timers=True, **kw)
 
 
+def timers_after(readings: DataFrame, out: str, checkpoint: str, delay: int = 5000, lateness: int = 1_800_000, **kw) -> StreamingQuery:
+    """A timer ``delay`` ms after each reading's time; equal timers of a sensor fire once, also when a late reading sets one again.
+
+    Fired timers are remembered for ``lateness`` ms. Readings later than that set none and are in ``out`` + _late.
+    """
+    def fold(key, state, rows, passed):
+        waiting, fired = map(set, state or ((), ()))
+        waiting |= set((rows["ts"] + delay).tolist()) - fired
+        due = sorted(t for t in waiting if t <= passed)
+        waiting -= set(due)
+        fired = {t for t in fired.union(due) if t >= passed - lateness}
+        wake = min(waiting) if waiting else max(fired) + lateness + 1 if fired else None
+        frame = pd.DataFrame({"sensor_id": key[0], "timer_ts": np.array(due, np.int64)})
+        return frame, (sorted(waiting), sorted(fired)) if waiting or fired else None, wake
+
+    rows = _on_time(readings, out, checkpoint, lateness).select("sensor_id", "ts", event_time("reached").alias("event_time"))
+    return run_fold(rows.withWatermark("event_time", "1 millisecond"), ["sensor_id"], ["ts"], fold, "waiting array<long>, fired array<long>",
+                    "sensor_id string, timer_ts long", out, checkpoint, timers=True, **kw)
+
+
+def heartbeats(readings: DataFrame, out: str, checkpoint: str, step: int = 200, horizon: int = 1000, **kw) -> StreamingQuery:
+    """Beats every ``step`` ms of arrival time after each reading, up to ``horizon``; equal beats of a sensor are one."""
+    def fold(key, state, rows, passed):
+        new = rows["at"].to_numpy("int64")[:, None] + np.arange(step, horizon + 1, step)
+        beats = np.unique(np.concatenate([np.array(state[0] if state else [], np.int64), new.ravel()]))
+        due = np.searchsorted(beats, passed, "right")
+        left = beats[due:].tolist()
+        return pd.DataFrame({"sensor_id": key[0], "timer_ts": beats[:due]}), (left,) if left else None, left[0] if left else None
+
+    rows = readings.where("vc IS NOT NULL").select("sensor_id", arrival_ms("seq").alias("at")).withColumn("event_time", event_time("at"))
+    return run_fold(rows.withWatermark("event_time", "1 millisecond"), ["sensor_id"], ["at"], fold, "beats array<long>",
+                    "sensor_id string, timer_ts long", out, checkpoint, timers=True, **kw)
+
+
 def outages(readings: DataFrame, out: str, checkpoint: str, silence: int = 60_000, trigger: dict | None = None) -> StreamingQuery:
     """Sensors silent for more than ``silence`` ms of arrival time: one timer per sensor, set anew by every reading.
 

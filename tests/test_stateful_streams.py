@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from eventide.operators import lateness, patterns, reconcile, running, windows
+from eventide.operators import lateness, patterns, reconcile, running, timers, windows
 from eventide.streaming import stateful
 from eventide.streaming.replay import replay, replay_together
 
@@ -65,6 +65,14 @@ def test_allowed_lateness_and_late_rows(spark, tmp_path, log, end):
     assert sorted(late.collect()) == sorted(want.collect()) != []
 
 
+def test_timers(spark, tmp_path, log, end):
+    check(spark, tmp_path, log, stateful.timers_after, timers.timer_event(log), end)
+
+
+def test_heartbeats(spark, tmp_path, log, end):
+    check(spark, tmp_path, log, stateful.heartbeats, timers.timer_recurring(log), end)
+
+
 def test_next_matches(spark, tmp_path, log, end):
     check(spark, tmp_path, log, stateful.next_matches, patterns.loop_then_next(log).select("sensor_id", "seqs"), end)
 

@@ -103,3 +103,15 @@ def test_keyed_process_sees_rows_in_order(spark):
     df = readings(spark, rows).repartition(6)
     out = udfs.keyed_process(df, "sensor_id", "seq", OrderCheck(), "k string, ok boolean, n long").collect()
     assert {r.k: (r.ok, r.n) for r in out} == {"hot": (True, 22500), "cold": (True, 7500)}
+
+
+def test_timers_of_a_keyed_process_are_forgotten():
+    import pandas as pd
+
+    process, state = udfs.TimerAfterEach(delay=5, memory=100), None
+    state, fired = process.init("s"), []
+    for start in range(0, 3000, 300):
+        rows, state = process.process("s", state, pd.DataFrame({"ts": [t for t in range(start, start + 300) for _ in (0, 1)]}))
+        fired += rows["timer_ts"].tolist()
+    fired += process.finish("s", state)["timer_ts"].tolist()
+    assert fired == list(range(5, 3005)) and len(state["known"]) < 120
