@@ -35,3 +35,7 @@ def payments_and_receipts(spark):
 
 def test_transactions_share_groups_for_matching(defined, payments_and_receipts):
     assert groups(defined, stateful.match_once, *payments_and_receipts) <= stateful.PARTS
+
+
+def test_transactions_share_groups_for_unmatched_rows(defined, payments_and_receipts):
+    assert groups(defined, stateful.unmatched, *payments_and_receipts) <= stateful.PARTS
