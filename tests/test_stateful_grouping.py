@@ -39,3 +39,13 @@ def test_transactions_share_groups_for_matching(defined, payments_and_receipts):
 
 def test_transactions_share_groups_for_unmatched_rows(defined, payments_and_receipts):
     assert groups(defined, stateful.unmatched, *payments_and_receipts) <= stateful.PARTS
+
+
+@pytest.fixture
+def readings(spark):
+    """One sensor, three thousand windows and levels."""
+    return spark.range(3000).selectExpr("'a' AS sensor_id", "id * 5000 AS ts", "int(id) AS vc", "id AS seq")
+
+
+def test_windows_share_groups(defined, readings):
+    assert groups(defined, stateful.allowed_lateness, readings) <= stateful.PARTS
