@@ -49,3 +49,10 @@ def readings(spark):
 
 def test_windows_share_groups(defined, readings):
     assert groups(defined, stateful.allowed_lateness, readings) <= stateful.PARTS
+
+
+def test_timers_passed_by_later_readings_fire_at_once(defined, readings):
+    *_, fold = defined(stateful.timers_after, readings)
+    times = pd.Series(range(0, 10**8, 10_000))
+    fired, (waiting, remembered), _ = fold(("a",), None, pd.DataFrame({"ts": times, "reached": times}), 0)
+    assert len(fired) == len(times) - 1 and len(waiting) == 1 and len(remembered) < 200
