@@ -56,3 +56,9 @@ def test_timers_passed_by_later_readings_fire_at_once(defined, readings):
     times = pd.Series(range(0, 10**8, 10_000))
     fired, (waiting, remembered), _ = fold(("a",), None, pd.DataFrame({"ts": times, "reached": times}), 0)
     assert len(fired) == len(times) - 1 and len(waiting) == 1 and len(remembered) < 200
+
+
+def test_beats_passed_by_later_readings_are_not_kept(defined, readings):
+    *_, fold = defined(stateful.heartbeats, readings)
+    beats, (left,), _ = fold(("a",), None, pd.DataFrame({"at": range(0, 10**8, 10_000)}), 0)
+    assert len(beats) == 5 * 9_999 and len(left) == 5
