@@ -62,3 +62,7 @@ def test_beats_passed_by_later_readings_are_not_kept(defined, readings):
     *_, fold = defined(stateful.heartbeats, readings)
     beats, (left,), _ = fold(("a",), None, pd.DataFrame({"at": range(0, 10**8, 10_000)}), 0)
     assert len(beats) == 5 * 9_999 and len(left) == 5
+
+
+def test_levels_share_groups(defined, readings):
+    assert groups(defined, stateful.first_per_group, readings) <= stateful.PARTS
