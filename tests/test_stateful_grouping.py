@@ -66,3 +66,24 @@ def test_beats_passed_by_later_readings_are_not_kept(defined, readings):
 
 def test_levels_share_groups(defined, readings):
     assert groups(defined, stateful.first_per_group, readings) <= stateful.PARTS
+
+
+def test_a_fold_takes_a_busy_key_in_pieces():
+    class Held:
+        def exists(self):
+            return False
+
+        def update(self, value):
+            self.value = value
+
+    sizes = []
+
+    def fold(key, state, rows, passed):
+        sizes.append((len(rows), passed))
+        return rows, ((state or (0,))[0] + len(rows),), None
+
+    step = stateful.PerKey("n long", fold, ["seq"], ["seq"])
+    step.held = Held()
+    rows = pd.DataFrame({"seq": range(stateful.ROWS * 2 + 5)})
+    assert sum(map(len, step._steps(("a",), rows, 7))) == len(rows)
+    assert sizes == [(stateful.ROWS, 0), (stateful.ROWS, 0), (5, 7)] and step.held.value == (len(rows),)
