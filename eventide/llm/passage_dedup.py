@@ -89,6 +89,19 @@ def packed_windows(docs: dict[tuple[int, int], np.ndarray], size: int, buckets:
     return pd.DataFrame(rows, columns=["bucket", "docs", "counts", "places", "windows"])
 
 
+def repeated(place: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """The places of all windows but the earliest of each hash."""
+    order = np.argsort(window)
+    place, window = place[order], window[order]
+    groups = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])[:len(window)])
+    sizes = np.diff(groups, append=len(window))
+    shared = np.repeat(sizes > 1, sizes)
+    place, sizes = place[shared], sizes[sizes > 1]
+    if not len(place):
+        return place
+    return place[place > np.repeat(np.minimum.reduceat(place, np.cumsum(sizes) - sizes), sizes)]
+
+
 def later_places(rows: pd.DataFrame) -> pd.DataFrame:
     """(doc, twin, start): of the windows in one bucket, all that also start earlier."""
     keys = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2) for d in rows["docs"]])
@@ -103,18 +116,9 @@ def later_places(rows: pd.DataFrame) -> pd.DataFrame:
         at += n
     lost, place = place[~hashed], place[hashed]
     window = np.frombuffer(b"".join(rows["windows"]), np.uint64)
-    if len(window):
-        order = np.argsort(window)
-        place, window = place[order], window[order]
-        del order
-        groups = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
-        sizes = np.diff(groups, append=len(window))
-        shared = np.repeat(sizes > 1, sizes)
-        place, sizes = place[shared], sizes[sizes > 1]
-        if len(place):
-            earliest = np.minimum.reduceat(place, np.cumsum(sizes) - sizes)
-            lost = np.concatenate([lost, place[place > np.repeat(earliest, sizes)]])
-    lost = np.sort(lost)
+    # A sixteenth of the hashes is sorted at a time, so that the sorted copies stay small.
+    share = window.view(np.uint8)[7::8] >> 4
+    lost = np.sort(np.concatenate([lost, *(repeated(place[own], window[own]) for own in (share == n for n in range(16)))]))
     of = (lost >> np.uint64(32)).astype(np.int64)
     return pd.DataFrame({"doc": keys[of, 0], "twin": keys[of, 1], "start": (lost & np.uint64(2**32 - 1)).astype(np.int32)})
 

@@ -1,5 +1,9 @@
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 
 from eventide.llm import passage_dedup
 
@@ -55,3 +59,15 @@ def test_rows_given_twice_and_other_columns(spark, odd_docs, no_docs):
     assert all(not r.removed for r in found if r.doc_id != 5)
     assert [r.text for r in found if r.doc_id == 5] == ["word"]
     assert passage_dedup.remove_repeats(no_docs).count() == 0
+
+
+def test_compared_windows_need_little_memory():
+    """Beside its input, a bucket takes at most 36 bytes a window at once."""
+    draw, n = np.random.default_rng(3), 1_000_000
+    rows = pd.DataFrame({"docs": [np.array([[1, 1]], np.int64).tobytes()], "counts": [np.array([n], np.uint32).tobytes()],
+                         "places": [np.arange(n, dtype=np.uint32).tobytes()], "windows": [draw.integers(0, 2**64, n, np.uint64).tobytes()]})
+    tracemalloc.start()
+    assert len(passage_dedup.later_places(rows)) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 36 * n
