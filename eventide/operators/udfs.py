@@ -13,10 +13,13 @@ from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 
 # -- scalar mapper, predicate and key selector ------------------------------
@@ -76,17 +79,25 @@ class HighReadings:
             yield f"{sensor_id}:{vc}", 1
 
 
+def emit_rows(df: DataFrame, key: str, function: UserDefinedTableFunction, *columns: str) -> DataFrame:
+    """``key, item, pos``: what a table function emits for each row, called over whole Arrow batches."""
+    handler = function.func
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = handler()
+        for b in batches:
+            keys, *values = (c.to_pylist() for c in b.columns)
+            found = [(k, *row) for k, *row_values in zip(keys, *values) for row in own.eval(*row_values)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.string(), pa.int32()))],
+                                             ["key", "item", "pos"])
+
+    return df.select(F.col(key).cast("long"), *columns).mapInArrow(run, "key long, item string, pos int")
+
+
 def emit_many(lines: DataFrame, readings: DataFrame) -> DataFrame:
     """``source, key, item, pos``: words of every line and high readings, via table functions."""
-    spark = lines.sparkSession
-    spark.udtf.register("line_words", LineWords)
-    spark.udtf.register("high_readings", HighReadings)
-    lines.select("line_id", "value").createOrReplaceTempView("_udtf_lines")
-    readings.select("seq", "sensor_id", "vc").createOrReplaceTempView("_udtf_readings")
-    words = spark.sql("SELECT 'word_lines' AS source, line_id AS key, t.item, t.pos "
-                      "FROM _udtf_lines, LATERAL line_words(value) t")
-    highs = spark.sql("SELECT 'sensor_readings' AS source, seq AS key, t.item, t.pos "
-                      "FROM _udtf_readings, LATERAL high_readings(sensor_id, vc) t")
+    words = emit_rows(lines, "line_id", LineWords, "value").select(F.lit("word_lines").alias("source"), "*")
+    highs = emit_rows(readings, "seq", HighReadings, "sensor_id", "vc").select(F.lit("sensor_readings").alias("source"), "*")
     return words.unionByName(highs)
 
 

@@ -115,3 +115,11 @@ def test_timers_of_a_keyed_process_are_forgotten():
         fired += rows["timer_ts"].tolist()
     fired += process.finish("s", state)["timer_ts"].tolist()
     assert fired == list(range(5, 3005)) and len(state["known"]) < 120
+
+
+def test_table_functions_take_whole_batches(spark):
+    lines = spark.createDataFrame([(1, "a b"), (2, None)], "line_id long, value string")
+    rows = spark.createDataFrame([("s", 1, 51, 7), ("s", 2, None, 8)], "sensor_id string, ts long, vc int, seq long")
+    found = udfs.emit_many(lines, rows)
+    assert sorted(map(tuple, found.collect())) == [("sensor_readings", 7, "s:51", 1), ("word_lines", 1, "a", 1), ("word_lines", 1, "b", 2)]
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
