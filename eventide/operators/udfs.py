@@ -190,19 +190,23 @@ def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator, result_typ
 
 # -- windows and keyed processes ---------------------------------------------
 
-def _plain(key: Any) -> tuple:
-    """A group's key as a tuple, with None for nulls."""
-    return tuple(None if pd.isna(v) else v for v in (key if isinstance(key, (tuple, pd.Series)) else (key,)))
-
-
-def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, dict[str, np.ndarray]], list[tuple]],
                schema: str) -> DataFrame:
     """Run ``fn(key, rows)`` over each window group (``keys`` include the window start).
 
+    ``rows`` has an array per column, and ``fn`` returns result rows in the order of ``schema``.
     Groups are hash-partitioned on all keys (a busy sensor's windows spread
     over tasks) and sorted, then each task walks its Arrow batches and calls
     ``fn`` once per group; a group cut by a batch boundary is carried over.
     """
+    def results(b: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        """One call for each group of ``b``; the last one ends with it."""
+        firsts = b[keys].iloc[starts].astype(object)
+        names = zip(*(firsts[k].where(firsts[k].notna(), None).tolist() for k in keys))
+        columns = {c: b[c].to_numpy() for c in b}
+        bounds = zip(starts.tolist(), [*starts[1:].tolist(), len(b)])
+        return pd.DataFrame([row for name, (at, end) in zip(names, bounds) for row in fn(name, {c: v[at:end] for c, v in columns.items()})])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry: pd.DataFrame | None = None
         for b in batches:
@@ -210,24 +214,24 @@ def per_window(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame
                 b = pd.concat([carry, b], ignore_index=True)
             if b.empty:
                 continue
-            last = tuple(b.iloc[-1][keys])
-            is_last = np.logical_and.reduce([b[k].isna() if pd.isna(v) else b[k] == v for k, v in zip(keys, last)])
-            carry, done = b[is_last], b[~is_last]
-            out = [fn(_plain(k), g) for k, g in done.groupby(keys, sort=False, dropna=False)]
-            if out:
-                yield pd.concat(out, ignore_index=True)
-        if carry is not None and not carry.empty:
-            yield fn(_plain(carry.iloc[0][keys]), carry)
+            before = b[keys].shift()
+            changed = ((b[keys] != before) & ~(b[keys].isna() & before.isna())).any(axis=1).to_numpy()
+            changed[0] = True
+            starts = np.flatnonzero(changed)
+            carry = b.iloc[starts[-1]:]
+            if len(starts) > 1 and len(out := results(b.iloc[:starts[-1]], starts[:-1])):
+                yield out
+        if carry is not None and len(out := results(carry, np.array([0]))):
+            yield out
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys)
     return ordered.mapInPandas(run, schema)
 
 
-def window_summary(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(key: tuple, rows: dict[str, np.ndarray]) -> list[tuple]:
     """Example window function: bounds, row count and highest level of one window."""
     sensor, start = key
-    return pd.DataFrame({"sensor_id": [sensor], "window_start": [start], "window_end": [start + 5000],
-                         "cnt": [len(rows)], "max_vc": [rows["vc"].max()]})
+    return [(sensor, start, None if start is None else start + 5000, len(rows["vc"]), rows["vc"].max())]
 
 
 class KeyedProcess(Protocol):

@@ -123,3 +123,11 @@ def test_table_functions_take_whole_batches(spark):
     found = udfs.emit_many(lines, rows)
     assert sorted(map(tuple, found.collect())) == [("sensor_readings", 7, "s:51", 1), ("word_lines", 1, "a", 1), ("word_lines", 1, "b", 2)]
     assert "MapInArrow" in found._jdf.queryExecution().toString()
+
+
+def test_window_functions_get_arrays_of_whole_windows(spark):
+    """Windows longer than an Arrow batch still reach the function in one call."""
+    rows = spark.range(25_000).selectExpr("if(id < 24000, 'a', null) AS sensor_id", "id div 12000 AS window_start", "int(id) AS vc")
+    found = udfs.per_window(rows, ["sensor_id", "window_start"], lambda key, own: [(*key, len(own["vc"]), int(own["vc"].max()))],
+                            "sensor_id string, window_start long, cnt long, top int")
+    assert {tuple(r) for r in found.collect()} == {("a", 0, 12_000, 11_999), ("a", 1, 12_000, 23_999), (None, 2, 1000, 24_999)}
