@@ -87,3 +87,14 @@ def test_a_fold_takes_a_busy_key_in_pieces():
     rows = pd.DataFrame({"seq": range(stateful.ROWS * 2 + 5)})
     assert sum(map(len, step._steps(("a",), rows, 7))) == len(rows)
     assert sizes == [(stateful.ROWS, 0), (stateful.ROWS, 0), (5, 7)] and step.held.value == (len(rows),)
+
+
+def test_windows_share_timers(defined, readings):
+    """A call handles every window that is due and asks to be woken once, for the next one."""
+    *_, fold = defined(stateful.allowed_lateness, readings)
+    starts = pd.Series(range(0, 500_000, 5000))
+    rows = pd.DataFrame({"sensor_id": "a", "window_start": starts, "behind": -1, "reached": starts})
+    fired, state, wake = fold((0,), None, rows, 0)
+    assert len(fired) == 98 and state[1] == [490_000, 495_000] and wake == 495_000
+    fired, state, wake = fold((0,), state, rows[:0], 10**6)
+    assert fired["window_start"].tolist() == [490_000, 495_000] and state is None and wake is None
