@@ -65,6 +65,17 @@ def test_allowed_lateness_and_late_rows(spark, tmp_path, log, end):
     assert sorted(late.collect()) == sorted(want.collect()) != []
 
 
+def test_a_small_batch_is_split_in_a_chunk_per_core(spark, tmp_path, log):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        replay(log, str(tmp_path / "landing"), lambda rows: stateful.split_late(
+            rows, str(tmp_path / "good"), str(tmp_path / "late"), str(tmp_path / "ck"), 5000, 5000), slices=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert 0 < len(list(tmp_path.glob("good/batch_id=0/*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
 def test_timers(spark, tmp_path, log, end):
     check(spark, tmp_path, log, stateful.timers_after, timers.timer_event(log), end)
 
