@@ -45,3 +45,20 @@ def test_rescale_keeps_rows(spark):
     back = P.partition_rescale(out.drop("partition_no"), 4, 2).collect()
     assert sorted(r.seq for r in back) == list(range(400))
     assert {r.partition_no for r in back} == {0, 1}
+
+
+def test_rescale_reads_a_large_table_into_its_partitions(spark, tmp_path, monkeypatch):
+    """Eight files stand for a large table: one exchange only, and each held partition spreads over its own share."""
+    _data(spark).repartition(8).write.parquet(str(tmp_path / "log"))
+    monkeypatch.setattr(P, "HELD_BYTES", 1, raising=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    try:
+        log = spark.read.parquet(str(tmp_path / "log"))
+        out = P.partition_rescale(log, 2, 4)
+        assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        rows = out.collect()
+        held = {r.seq: r.part for r in log.coalesce(2).withColumn("part", F.spark_partition_id()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.seq for r in rows) == list(range(400))
+    assert {r.partition_no for r in rows} == {0, 1, 2, 3} and all(r.partition_no % 2 == held[r.seq] for r in rows)
